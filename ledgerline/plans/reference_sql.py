@@ -1,0 +1,275 @@
+"""Plain SQL statements of what the loan queries return, for DuckDB.
+
+These are independent, single-machine restatements used by the test suite
+to check the Spark plans on small tables: each runs over views named after
+the tables (``loan_lines``, ``loan_docs``, ``borrowers`` ...). They express
+the same rules in the most direct way (global windows, plain joins), which
+is exactly what the Spark plans avoid at scale.
+"""
+
+from __future__ import annotations
+
+# Typed distinct loan lines with their arrival-order number, as a CTE list.
+TYPED_LOANS_CTE = r"""
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY received_at) AS rn
+  FROM loan_lines
+),
+cells AS (
+  SELECT source_file, line_no, received_at,
+         nullif(trim(customer_ID), '') AS customer_ID,
+         nullif(trim(loan_date), '') AS d,
+         nullif(trim(amount), '') AS a,
+         nullif(trim(fee), '') AS f,
+         nullif(trim(loan_status), '') AS s,
+         nullif(trim(term), '') AS term,
+         nullif(trim(annual_income), '') AS i
+  FROM ranked WHERE rn = 1
+),
+rounded AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(a, '-?[0-9]+(\.[0-9]+)?') THEN round(TRY_CAST(a AS DECIMAL(38,12))) END AS ra,
+    CASE WHEN regexp_full_match(f, '-?[0-9]+(\.[0-9]+)?') THEN round(TRY_CAST(f AS DECIMAL(38,12))) END AS rf,
+    CASE WHEN regexp_full_match(i, '-?[0-9]+(\.[0-9]+)?') THEN round(TRY_CAST(i AS DECIMAL(38,12))) END AS ri
+  FROM cells
+),
+typed_loans AS (
+  SELECT source_file, line_no, received_at, customer_ID,
+    CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN CAST(try_strptime(d, '%d/%m/%Y') AS DATE) END AS loan_date,
+    CASE WHEN abs(ra) < 10000000000 THEN CAST(ra AS DECIMAL(10,0)) END AS amount,
+    CASE WHEN abs(rf) < 10000000000 THEN CAST(rf AS DECIMAL(10,0)) END AS fee,
+    CASE WHEN regexp_full_match(s, '-?[0-9]+') THEN TRY_CAST(s AS SMALLINT) END AS loan_status,
+    term,
+    CASE WHEN abs(ri) < 10000000000 THEN CAST(ri AS DECIMAL(10,0)) END AS annual_income
+  FROM rounded
+),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY received_at, source_file, line_no) - 1 AS loan_ID
+  FROM typed_loans
+),
+cust_loans AS (
+  SELECT * FROM numbered WHERE customer_ID IS NOT NULL
+)
+"""
+
+
+def with_loans(body: str) -> str:
+    """Prefix ``body`` with the typed-loan CTEs (``typed_loans``, ``numbered``, ``cust_loans``)."""
+    return "WITH " + TYPED_LOANS_CTE + body
+
+
+LOAN_TYPING = with_loans(
+    """
+SELECT source_file, line_no, received_at, customer_ID, loan_date, amount, fee, loan_status, term, annual_income
+FROM typed_loans
+"""
+)
+
+LOAN_NUMBERING = with_loans("SELECT source_file, line_no, loan_ID FROM numbered")
+
+CUSTOMER_SPLIT = with_loans(
+    """
+SELECT customer_ID, arg_min_null(annual_income, loan_ID) AS annual_income, min(loan_ID) AS first_loan_ID
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+LOAN_VALIDATION = with_loans(
+    """
+, checks AS (
+  SELECT c.source_file, c.line_no, list_filter([
+     CASE WHEN c.customer_ID IS NULL THEN 'customer_ID' END,
+     CASE WHEN t.loan_date IS NULL THEN 'loan_date' END,
+     CASE WHEN NOT coalesce(regexp_full_match(c.a, '-?[0-9]+'), false) THEN 'amount' END,
+     CASE WHEN NOT coalesce(regexp_full_match(c.f, '-?[0-9]+'), false) THEN 'fee' END,
+     CASE WHEN NOT coalesce(regexp_full_match(c.i, '-?[0-9]+'), false) THEN 'annual_income' END,
+     CASE WHEN t.loan_status IS NULL OR t.loan_status NOT IN (0, 1) THEN 'loan_status' END,
+     CASE WHEN c.term IS NULL OR c.term NOT IN ('short', 'long') THEN 'term' END
+  ], lambda x: x IS NOT NULL) AS violations
+  FROM cells c JOIN typed_loans t USING (source_file, line_no)
+)
+SELECT source_file, line_no, violations FROM checks WHERE len(violations) > 0
+"""
+)
+
+CUSTOMER_PROFILE = with_loans(
+    """
+SELECT customer_ID,
+  arg_min_null(annual_income, loan_ID) AS annual_income,
+  count(loan_date) AS count,
+  min(loan_date) AS min_date, max(loan_date) AS max_date,
+  avg(CAST(loan_status AS DOUBLE)) AS default_ratio,
+  avg(CASE WHEN term = 'long' THEN 1.0 ELSE 0.0 END) AS long_ratio,
+  min(fee) AS min_fee, max(fee) AS max_fee,
+  CAST(round(sum(fee) / count(fee), 4) AS DECIMAL(14,4)) AS mean_fee,
+  min(amount) AS min_amount, max(amount) AS max_amount,
+  CAST(round(sum(amount) / count(amount), 4) AS DECIMAL(14,4)) AS mean_amount
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+NESTED_LOAN_FLATTEN = """
+WITH entries AS (
+  SELECT doc_id, e.pos - 1 AS entry_pos, e.entry
+  FROM loan_docs, LATERAL (SELECT unnest(generate_series(1, len(data))) AS pos, unnest(data) AS entry) e
+),
+loans AS (
+  SELECT doc_id, entry_pos, entry.customer_ID AS wrapper_id, l.pos - 1 AS loan_pos, l.loan
+  FROM entries, LATERAL (SELECT unnest(generate_series(1, len(entry.loans))) AS pos, unnest(entry.loans) AS loan) l
+)
+SELECT doc_id, CAST(entry_pos AS INTEGER) AS entry_pos, CAST(loan_pos AS INTEGER) AS loan_pos, wrapper_id,
+       loan.customer_ID AS customer_ID, loan.loan_date AS loan_date, loan.amount AS amount, loan.fee AS fee,
+       loan.loan_status AS loan_status, loan.term AS term, loan.annual_income AS annual_income
+FROM loans
+"""
+
+NESTED_LOAN_TYPING = (
+    "WITH flat AS ("
+    + NESTED_LOAN_FLATTEN
+    + r"""
+), cells AS (
+  SELECT doc_id, entry_pos, loan_pos,
+    nullif(trim(customer_ID), '') AS customer_ID, nullif(trim(loan_date), '') AS d,
+    nullif(trim(amount), '') AS a, nullif(trim(fee), '') AS f, nullif(trim(loan_status), '') AS s,
+    nullif(trim(term), '') AS term, nullif(trim(annual_income), '') AS i
+  FROM flat
+), typed AS (
+  SELECT doc_id, entry_pos, loan_pos, customer_ID,
+    CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN CAST(try_strptime(d, '%d/%m/%Y') AS DATE) END AS loan_date,
+    CASE WHEN regexp_full_match(a, '-?[0-9]+') THEN TRY_CAST(a AS BIGINT) END AS amount,
+    CASE WHEN regexp_full_match(f, '-?[0-9]+') THEN TRY_CAST(f AS BIGINT) END AS fee,
+    CASE WHEN regexp_full_match(s, '-?[0-9]+') THEN TRY_CAST(s AS SMALLINT) END AS loan_status,
+    term,
+    CASE WHEN regexp_full_match(i, '-?[0-9]+') THEN TRY_CAST(i AS BIGINT) END AS annual_income
+  FROM cells
+)
+SELECT *, coalesce(customer_ID IS NOT NULL AND loan_date IS NOT NULL AND amount IS NOT NULL
+   AND fee IS NOT NULL AND loan_status IN (0, 1) AND term IN ('short', 'long')
+   AND annual_income IS NOT NULL, false) AS valid
+FROM typed
+"""
+)
+
+CUSTOMER_PROFILE_NESTED = (
+    "WITH typed AS ("
+    + NESTED_LOAN_TYPING
+    + """
+)
+SELECT customer_ID,
+  arg_min_null(annual_income, (doc_id, entry_pos, loan_pos)) AS annual_income,
+  count(loan_date) AS count, min(loan_date) AS min_date, max(loan_date) AS max_date,
+  avg(CAST(loan_status AS DOUBLE)) AS default_ratio,
+  avg(CASE WHEN term = 'long' THEN 1.0 ELSE 0.0 END) AS long_ratio,
+  min(fee) AS min_fee, max(fee) AS max_fee, avg(fee) AS mean_fee,
+  min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS mean_amount
+FROM typed WHERE customer_ID IS NOT NULL GROUP BY customer_ID
+"""
+)
+
+ORDERS_AS_LOANS_CTE = """
+orders_loans AS (
+  SELECT o_orderkey AS loan_ID, CAST(o_custkey AS VARCHAR) AS customer_ID,
+         CAST(o_orderdate AS DATE) AS loan_date,
+         CAST(floor(o_totalprice) AS BIGINT) AS amount,
+         CAST(20 + o_orderkey % 181 AS BIGINT) AS fee,
+         CAST(CASE WHEN o_orderstatus = 'F' THEN 1 ELSE 0 END AS SMALLINT) AS loan_status,
+         CASE WHEN o_orderpriority IN ('1-URGENT', '2-HIGH') THEN 'short' ELSE 'long' END AS term,
+         CAST(30000 + floor(abs(c_acctbal) * 5) AS BIGINT) AS annual_income
+  FROM orders JOIN customer ON o_custkey = c_custkey
+)
+"""
+
+ORDERS_LOAN_PROFILE = (
+    "WITH "
+    + ORDERS_AS_LOANS_CTE
+    + """
+SELECT customer_ID, arg_min_null(annual_income, loan_ID) AS annual_income,
+  count(loan_date) AS count, min(loan_date) AS min_date, max(loan_date) AS max_date,
+  avg(CAST(loan_status AS DOUBLE)) AS default_ratio,
+  avg(CASE WHEN term = 'long' THEN 1.0 ELSE 0.0 END) AS long_ratio,
+  min(fee) AS min_fee, max(fee) AS max_fee, avg(fee) AS mean_fee,
+  min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS mean_amount
+FROM orders_loans GROUP BY customer_ID
+"""
+)
+
+ORDERS_TIME_SINCE_PREVIOUS = (
+    "WITH "
+    + ORDERS_AS_LOANS_CTE
+    + """
+, ordered AS (
+  SELECT loan_ID, customer_ID, loan_date,
+         lag(loan_date) OVER (ORDER BY loan_date, loan_ID) AS prev
+  FROM orders_loans WHERE loan_date IS NOT NULL
+)
+SELECT l.loan_ID, l.customer_ID, l.loan_date, CAST(date_diff('day', o.prev, o.loan_date) AS DOUBLE) * 86400 AS seconds
+FROM orders_loans l LEFT JOIN ordered o USING (loan_ID)
+"""
+)
+
+DOC_CUSTOMER_MISMATCH = (
+    "WITH flat AS ("
+    + NESTED_LOAN_FLATTEN
+    + """
+)
+SELECT doc_id, entry_pos, loan_pos, wrapper_id, customer_ID FROM flat
+WHERE trim(wrapper_id) IS DISTINCT FROM trim(customer_ID)
+"""
+)
+
+REDELIVERY_REPORT = """
+SELECT source_file, count(DISTINCT received_at) AS deliveries, min(received_at) AS first_received,
+       max(received_at) AS last_received, count(DISTINCT line_no) AS lines
+FROM loan_lines GROUP BY source_file HAVING count(DISTINCT received_at) >= 2
+"""
+
+DUPLICATE_LINE_REPORT = """
+WITH per_line AS (
+  SELECT source_file, received_at, line_no, count(*) AS n FROM loan_lines GROUP BY ALL
+)
+SELECT source_file, received_at, count(*) FILTER (WHERE n > 1) AS duplicated_lines,
+       sum(n - 1) AS extra_rows
+FROM per_line GROUP BY source_file, received_at HAVING count(*) FILTER (WHERE n > 1) > 0
+"""
+
+LATE_LOAN_REPORT = with_loans(
+    """
+SELECT source_file, line_no, customer_ID, loan_date, received_at,
+       CAST(date_diff('day', loan_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS days_late
+FROM typed_loans
+WHERE loan_date IS NOT NULL AND date_diff('day', loan_date, CAST(timezone('UTC', received_at) AS DATE)) > 30
+"""
+)
+
+ENTITY_INTEGRITY_CHECK = with_loans(
+    """
+, kids AS (SELECT customer_ID, count(*) AS lines FROM typed_loans WHERE customer_ID IS NOT NULL GROUP BY 1),
+parents AS (SELECT DISTINCT trim(customer_ID) AS customer_ID FROM borrowers)
+SELECT k.customer_ID, 'orphan' AS problem, k.lines FROM kids k
+WHERE k.customer_ID NOT IN (SELECT customer_ID FROM parents WHERE customer_ID IS NOT NULL)
+UNION ALL
+SELECT p.customer_ID, 'childless', 0 FROM parents p
+WHERE p.customer_ID NOT IN (SELECT customer_ID FROM kids)
+"""
+)
+
+COLUMN_PROFILE = with_loans(
+    """
+, t AS (SELECT * FROM numbered)
+SELECT * FROM (VALUES
+  ('source_file', 'string', 'other', (SELECT count(source_file) FROM t)),
+  ('line_no', 'int', 'other', (SELECT count(line_no) FROM t)),
+  ('received_at', 'timestamp', 'other', (SELECT count(received_at) FROM t)),
+  ('customer_ID', 'string', 'key', (SELECT count(customer_ID) FROM t)),
+  ('loan_date', 'date', 'datetime', (SELECT count(loan_date) FROM t)),
+  ('amount', 'decimal(10,0)', 'numeric', (SELECT count(amount) FROM t)),
+  ('fee', 'decimal(10,0)', 'numeric', (SELECT count(fee) FROM t)),
+  ('loan_status', 'smallint', 'categorical', (SELECT count(loan_status) FROM t)),
+  ('term', 'string', 'categorical', (SELECT count(term) FROM t)),
+  ('annual_income', 'decimal(10,0)', 'numeric', (SELECT count(annual_income) FROM t)),
+  ('loan_ID', 'bigint', 'key', (SELECT count(loan_ID) FROM t))
+) v(column_name, spark_type, logical_type, non_null), (SELECT count(*) AS rows FROM t)
+"""
+)
