@@ -273,3 +273,336 @@ SELECT * FROM (VALUES
 ) v(column_name, spark_type, logical_type, non_null), (SELECT count(*) AS rows FROM t)
 """
 )
+
+CUSTOMER_SPREAD_STATS = with_loans(
+    """
+SELECT customer_ID,
+  coalesce(sum(amount), 0) AS sum_amount, stddev_samp(amount) AS std_amount,
+  CASE WHEN count(amount) < 3 THEN NULL WHEN max(amount) = min(amount) THEN 0.0
+       ELSE skewness(CAST(amount AS DOUBLE)) END AS skew_amount,
+  var_pop(amount) AS var_amount,
+  coalesce(sum(fee), 0) AS sum_fee, stddev_samp(fee) AS std_fee,
+  CASE WHEN count(fee) < 3 THEN NULL WHEN max(fee) = min(fee) THEN 0.0
+       ELSE skewness(CAST(fee AS DOUBLE)) END AS skew_fee,
+  var_pop(fee) AS var_fee
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+CUSTOMER_MEDIAN_AMOUNT = with_loans(
+    """
+SELECT customer_ID, CAST(median(CAST(amount AS DOUBLE)) AS DOUBLE) AS median_amount,
+       CAST(median(CAST(fee AS DOUBLE)) AS DOUBLE) AS median_fee
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+FIRST_LAST_LOAN = with_loans(
+    """
+SELECT customer_ID,
+  arg_min_null(amount, (loan_date, loan_ID)) FILTER (WHERE loan_date IS NOT NULL) AS first_amount,
+  arg_min_null(term, (loan_date, loan_ID)) FILTER (WHERE loan_date IS NOT NULL) AS first_term,
+  arg_max_null(amount, (loan_date, loan_ID)) FILTER (WHERE loan_date IS NOT NULL) AS last_amount,
+  arg_max_null(term, (loan_date, loan_ID)) FILTER (WHERE loan_date IS NOT NULL) AS last_term
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+MONTH_END_ROLLUPS = with_loans(
+    """
+, flagged AS (SELECT customer_ID, loan_date = last_day(loan_date) AS f FROM cust_loans)
+SELECT customer_ID, count(*) FILTER (WHERE f) AS num_true, bool_or(f) AS any_true, bool_and(f) AS all_true
+FROM flagged GROUP BY customer_ID
+"""
+)
+
+TERM_ENTROPY = with_loans(
+    """
+, c AS (SELECT customer_ID, term, count(*) AS n FROM cust_loans GROUP BY ALL),
+t AS (SELECT customer_ID, sum(n) FILTER (WHERE term IS NOT NULL) AS tot FROM c GROUP BY 1)
+SELECT c.customer_ID,
+  CASE WHEN max(t.tot) > 0 THEN -sum(CASE WHEN c.term IS NOT NULL THEN (c.n / t.tot) * ln(c.n / t.tot) END) END
+    AS entropy
+FROM c JOIN t USING (customer_ID) GROUP BY c.customer_ID
+"""
+)
+
+TOP_LOAN_MONTHS = with_loans(
+    """
+, m AS (SELECT customer_ID, month(loan_date) AS mo, count(*) AS n FROM cust_loans
+        WHERE loan_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_ID ORDER BY n DESC, mo) AS rk FROM m),
+ids AS (SELECT DISTINCT customer_ID FROM cust_loans)
+SELECT ids.customer_ID,
+  CAST(max(mo) FILTER (WHERE rk = 1) AS INTEGER) AS month_1,
+  CAST(max(mo) FILTER (WHERE rk = 2) AS INTEGER) AS month_2,
+  CAST(max(mo) FILTER (WHERE rk = 3) AS INTEGER) AS month_3
+FROM ids LEFT JOIN r USING (customer_ID) GROUP BY ids.customer_ID
+"""
+)
+
+AVG_TIME_BETWEEN_LOANS = with_loans(
+    """
+SELECT customer_ID,
+  CASE WHEN count(loan_date) >= 2
+       THEN CAST(date_diff('day', min(loan_date), max(loan_date)) AS DOUBLE) * 86400 / (count(loan_date) - 1)
+  END AS avg_seconds
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+TIME_SINCE_FIRST_LAST = with_loans(
+    """
+SELECT customer_ID,
+  CAST(date_diff('day', min(loan_date), DATE '2026-01-01') AS DOUBLE) * 86400 AS since_first,
+  CAST(date_diff('day', max(loan_date), DATE '2026-01-01') AS DOUBLE) * 86400 AS since_last
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+AMOUNT_TREND = with_loans(
+    """
+SELECT customer_ID,
+  CASE WHEN regr_count(CAST(amount AS DOUBLE), CAST(date_diff('day', DATE '1970-01-01', loan_date) AS DOUBLE)) >= 3
+       THEN regr_slope(CAST(amount AS DOUBLE), CAST(date_diff('day', DATE '1970-01-01', loan_date) AS DOUBLE)) END
+    AS slope
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+AMOUNT_BAND_COUNTS = with_loans(
+    """
+SELECT customer_ID,
+  count(*) FILTER (WHERE amount > 2000) AS above,
+  count(*) FILTER (WHERE amount < 500) AS below,
+  count(*) FILTER (WHERE amount BETWEEN 500 AND 2000) AS inside,
+  count(*) FILTER (WHERE amount < 500 OR amount > 2000) AS outside
+FROM cust_loans GROUP BY customer_ID
+"""
+)
+
+AMOUNT_OWN_STAT_COUNTS = with_loans(
+    """
+, s AS (SELECT customer_ID, amount,
+          avg(amount) OVER (PARTITION BY customer_ID) AS m,
+          stddev_pop(amount) OVER (PARTITION BY customer_ID) AS sd
+        FROM cust_loans)
+SELECT customer_ID,
+  count(*) FILTER (WHERE amount > m) AS above_mean,
+  count(*) FILTER (WHERE amount < m) AS below_mean,
+  count(*) FILTER (WHERE amount >= m - sd AND amount <= m + sd) AS inside_1std,
+  count(*) FILTER (WHERE amount IS NOT NULL AND NOT (amount >= m - sd AND amount <= m + sd)) AS outside_1std
+FROM s GROUP BY customer_ID
+"""
+)
+
+TOP_CUSTOMERS_BY_LOANS = with_loans(
+    """
+, per AS (SELECT customer_ID, count(*) AS loans, coalesce(sum(amount), 0) AS amount_sum
+          FROM typed_loans WHERE customer_ID IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY loans DESC, customer_ID) AS INTEGER) AS rank, customer_ID, loans, amount_sum
+FROM per ORDER BY loans DESC, customer_ID LIMIT 100
+"""
+)
+
+MONTHLY_DEFAULT_RATES = with_loans(
+    """
+SELECT CAST(year(loan_date) AS INTEGER) AS year, CAST(month(loan_date) AS INTEGER) AS month, term,
+  count(*) AS loans, count(DISTINCT customer_ID) AS customers,
+  avg(CAST(loan_status AS DOUBLE)) AS default_ratio,
+  CAST(round(avg(amount), 4) AS DECIMAL(14,4)) AS mean_amount
+FROM typed_loans WHERE customer_ID IS NOT NULL AND loan_date IS NOT NULL GROUP BY ALL
+"""
+)
+
+INCOME_CONFLICTS = with_loans(
+    """
+SELECT customer_ID, count(DISTINCT annual_income) AS incomes,
+  arg_min_null(annual_income, loan_ID) AS kept_income,
+  min(annual_income) AS min_income, max(annual_income) AS max_income
+FROM cust_loans GROUP BY customer_ID HAVING count(DISTINCT annual_income) >= 2
+"""
+)
+
+BORROWER_ROLLUP = with_loans(
+    """
+, kids AS (SELECT customer_ID, count(*) AS n, sum(amount) AS s, max(amount) AS mx, max(loan_date) AS last_d
+           FROM typed_loans WHERE customer_ID IS NOT NULL GROUP BY 1)
+SELECT b.customer_ID, b.annual_income, coalesce(k.n, 0) AS loans, coalesce(k.s, 0) AS amount_sum,
+       k.mx AS amount_max, k.last_d AS last_loan_date
+FROM borrowers b LEFT JOIN kids k USING (customer_ID)
+"""
+)
+
+TIME_SINCE_PREVIOUS_GLOBAL = with_loans(
+    """
+, o AS (SELECT loan_ID, lag(loan_date) OVER (ORDER BY loan_date, loan_ID) AS prev, loan_date
+        FROM cust_loans WHERE loan_date IS NOT NULL)
+SELECT c.loan_ID, c.customer_ID, c.loan_date, CAST(date_diff('day', o.prev, o.loan_date) AS DOUBLE) * 86400 AS seconds
+FROM cust_loans c LEFT JOIN o USING (loan_ID)
+"""
+)
+
+TIME_SINCE_PREVIOUS_PER_CUSTOMER = with_loans(
+    """
+, o AS (SELECT loan_ID, loan_date,
+          lag(loan_date) OVER (PARTITION BY customer_ID ORDER BY loan_date, loan_ID) AS prev
+        FROM cust_loans WHERE loan_date IS NOT NULL)
+SELECT c.loan_ID, c.customer_ID, c.loan_date, CAST(date_diff('day', o.prev, o.loan_date) AS DOUBLE) * 86400 AS seconds
+FROM cust_loans c LEFT JOIN o USING (loan_ID)
+"""
+)
+
+DISTANCE_TO_NEW_YEAR = with_loans(
+    """
+, b AS (SELECT source_file, line_no, loan_date,
+          date_diff('day', date_trunc('year', loan_date), loan_date) AS back,
+          date_diff('day', loan_date, date_trunc('year', loan_date) + INTERVAL 1 YEAR) AS fwd
+        FROM typed_loans)
+SELECT source_file, line_no, loan_date, CAST(CASE WHEN back <= fwd THEN -back ELSE fwd END AS INTEGER) AS days FROM b
+"""
+)
+
+DISTANCE_TO_CALENDAR_HOLIDAY = with_loans(
+    """
+, h AS (SELECT holiday_date, min(holiday_name) AS name FROM holidays WHERE country = 'US' GROUP BY 1),
+d AS (SELECT DISTINCT loan_date FROM typed_loans WHERE loan_date IS NOT NULL),
+best AS (
+  SELECT d.loan_date, arg_min(h.holiday_date, (abs(date_diff('day', d.loan_date, h.holiday_date)), h.holiday_date))
+         AS hd
+  FROM d, h GROUP BY d.loan_date
+)
+SELECT t.source_file, t.line_no, t.loan_date,
+       CAST(date_diff('day', t.loan_date, best.hd) AS INTEGER) AS days, h.name AS holiday_name
+FROM typed_loans t LEFT JOIN best USING (loan_date) LEFT JOIN h ON h.holiday_date = best.hd
+"""
+)
+
+LOAN_CALENDAR_PARTS = with_loans(
+    """
+SELECT source_file, line_no, loan_date,
+  CAST(year(loan_date) AS INTEGER) AS year, CAST(month(loan_date) AS INTEGER) AS month,
+  CAST(day(loan_date) AS INTEGER) AS day, CAST(dayofyear(loan_date) AS INTEGER) AS day_of_year,
+  CAST(isodow(loan_date) - 1 AS INTEGER) AS weekday, CAST(weekofyear(loan_date) AS INTEGER) AS week,
+  CAST(quarter(loan_date) AS INTEGER) AS quarter, CAST(day(last_day(loan_date)) AS INTEGER) AS days_in_month,
+  day(loan_date) = 1 AS is_month_start, loan_date = last_day(loan_date) AS is_month_end,
+  loan_date = date_trunc('quarter', loan_date) AS is_quarter_start,
+  loan_date = CAST(date_trunc('quarter', loan_date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS is_quarter_end,
+  dayofyear(loan_date) = 1 AS is_year_start,
+  (month(loan_date) = 12 AND day(loan_date) = 31) AS is_year_end,
+  isodow(loan_date) >= 6 AS is_weekend,
+  ((year(loan_date) % 4 = 0 AND year(loan_date) % 100 <> 0) OR year(loan_date) % 400 = 0) AS is_leap_year
+FROM typed_loans
+"""
+)
+
+LOAN_AGE = with_loans(
+    """
+SELECT c.loan_ID, c.customer_ID,
+  CAST(date_diff('day', c.loan_date, DATE '2026-01-01') AS DOUBLE) * 86400 AS seconds_since,
+  date_diff('day', b.opened_on, DATE '2026-01-01') / 365.0 AS account_age_years
+FROM cust_loans c LEFT JOIN borrowers b USING (customer_ID)
+"""
+)
+
+HOLIDAY_FLAGS = with_loans(
+    """
+, h AS (SELECT holiday_date, min(holiday_name) AS name FROM holidays WHERE country = 'US' GROUP BY 1)
+SELECT c.loan_ID, c.customer_ID, c.loan_date,
+  CASE WHEN c.loan_date IS NOT NULL THEN h.name IS NOT NULL END AS is_holiday, h.name AS holiday_name
+FROM cust_loans c LEFT JOIN h ON h.holiday_date = c.loan_date
+"""
+)
+
+AMOUNT_MATH_TRANSFORMS = with_loans(
+    """
+, a AS (SELECT loan_ID, customer_ID, CAST(amount AS DOUBLE) AS a FROM cust_loans)
+SELECT loan_ID, customer_ID, abs(a) AS absolute, -a AS negate,
+  CASE WHEN a >= 0 THEN sqrt(a) END AS square_root, CASE WHEN a > 0 THEN ln(a) END AS natural_log,
+  sin(a) AS sine, cos(a) AS cosine, tan(a) AS tangent
+FROM a
+"""
+)
+
+FEE_AMOUNT_ARITHMETIC = with_loans(
+    """
+, x AS (SELECT loan_ID, customer_ID, CAST(fee AS DOUBLE) AS f, CAST(amount AS DOUBLE) AS a FROM cust_loans)
+SELECT loan_ID, customer_ID, f + a AS add, a - f AS subtract, a * f AS multiply,
+  CASE WHEN a <> 0 THEN f / a END AS divide,
+  CASE WHEN f <> 0 THEN a - f * floor(a / f) END AS modulo
+FROM x
+"""
+)
+
+LOAN_COMPARISONS = with_loans(
+    """
+SELECT loan_ID, customer_ID, fee > amount / 10 AS fee_gt_tenth, amount >= 2000 AS amount_ge_2000,
+  term = 'long' AS term_is_long, loan_status IN (0, 1) AS status_in_valid,
+  annual_income IS NULL AS income_missing, (term = 'long') AND (loan_status = 1) AS long_and_default
+FROM cust_loans
+"""
+)
+
+CUMULATIVE_AMOUNT_PER_CUSTOMER = with_loans(
+    """
+, o AS (SELECT loan_ID,
+    count(amount) OVER w AS cum_count, coalesce(sum(amount) OVER w, 0) AS cum_sum,
+    avg(CAST(amount AS DOUBLE)) OVER w AS cum_mean, min(amount) OVER w AS cum_min, max(amount) OVER w AS cum_max
+  FROM cust_loans WHERE loan_date IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_ID ORDER BY loan_date, loan_ID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT c.loan_ID, c.customer_ID, o.cum_count, o.cum_sum, o.cum_mean, o.cum_min, o.cum_max
+FROM cust_loans c LEFT JOIN o USING (loan_ID)
+"""
+)
+
+CUMULATIVE_AMOUNT_GLOBAL = with_loans(
+    """
+, o AS (SELECT loan_ID, count(amount) OVER w AS cum_count, coalesce(sum(amount) OVER w, 0) AS cum_sum
+  FROM cust_loans WHERE loan_date IS NOT NULL
+  WINDOW w AS (ORDER BY loan_date, loan_ID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT c.loan_ID, c.customer_ID, o.cum_count, o.cum_sum FROM cust_loans c LEFT JOIN o USING (loan_ID)
+"""
+)
+
+AMOUNT_CHANGE_PER_CUSTOMER = with_loans(
+    """
+, o AS (SELECT loan_ID, amount, loan_date,
+    lag(amount) OVER w AS prev_amount, lag(loan_date) OVER w AS prev_date
+  FROM cust_loans WHERE loan_date IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_ID ORDER BY loan_date, loan_ID))
+SELECT c.loan_ID, c.customer_ID, o.prev_amount, CAST(o.amount - o.prev_amount AS DECIMAL(11,0)) AS diff,
+  CAST(date_diff('day', o.prev_date, o.loan_date) AS INTEGER) AS days_between,
+  CASE WHEN date_diff('day', o.prev_date, o.loan_date) <> 0
+       THEN CAST(o.amount - o.prev_amount AS DOUBLE) / date_diff('day', o.prev_date, o.loan_date) END
+    AS rate_of_change
+FROM cust_loans c LEFT JOIN o USING (loan_ID)
+"""
+)
+
+AMOUNT_PERCENTILE = with_loans(
+    """
+, r AS (SELECT loan_ID, (rank() OVER (ORDER BY amount) + (count(*) OVER (PARTITION BY amount) - 1) / 2.0)
+          / count(*) OVER () AS percentile
+        FROM cust_loans WHERE amount IS NOT NULL)
+SELECT c.loan_ID, c.customer_ID, r.percentile FROM cust_loans c LEFT JOIN r USING (loan_ID)
+"""
+)
+
+ROLLING_AMOUNT_STATS = with_loans(
+    """
+, o AS (SELECT c.loan_ID,
+     (SELECT count(x.amount) FROM cust_loans x WHERE x.customer_ID = c.customer_ID
+        AND x.loan_date BETWEEN c.loan_date - 29 AND c.loan_date) AS roll_count,
+     (SELECT avg(CAST(x.amount AS DOUBLE)) FROM cust_loans x WHERE x.customer_ID = c.customer_ID
+        AND x.loan_date BETWEEN c.loan_date - 29 AND c.loan_date) AS roll_mean,
+     (SELECT min(x.amount) FROM cust_loans x WHERE x.customer_ID = c.customer_ID
+        AND x.loan_date BETWEEN c.loan_date - 29 AND c.loan_date) AS roll_min,
+     (SELECT max(x.amount) FROM cust_loans x WHERE x.customer_ID = c.customer_ID
+        AND x.loan_date BETWEEN c.loan_date - 29 AND c.loan_date) AS roll_max,
+     (SELECT stddev_samp(x.amount) FROM cust_loans x WHERE x.customer_ID = c.customer_ID
+        AND x.loan_date BETWEEN c.loan_date - 29 AND c.loan_date) AS roll_std
+   FROM cust_loans c WHERE c.loan_date IS NOT NULL)
+SELECT c.loan_ID, c.customer_ID, o.roll_count, o.roll_mean, o.roll_min, o.roll_max, o.roll_std
+FROM cust_loans c LEFT JOIN o USING (loan_ID)
+"""
+)
