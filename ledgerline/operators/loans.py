@@ -28,7 +28,7 @@ from ledgerline.functions.parsing import (
     parse_rounded_decimal,
     parse_whole_number,
 )
-from ledgerline.operators.ordered import exclusive_prefix
+from ledgerline.operators.ordered import number_rows
 
 # Line numbers of one file per block.
 LINE_BLOCK = 1 << 16
@@ -98,19 +98,12 @@ def number_lines(dedup: DataFrame, id_col: str = "loan_ID") -> DataFrame:
     """Add a zero-based position in ``(received_at, source_file, line_no)`` order.
 
     ``dedup`` comes from :func:`first_deliveries` (it carries ``_block``).
-    Block sizes are prefix-summed in two levels (hour of arrival, then
-    blocks within the hour), joined back, and combined with a row number
-    that runs only inside one block.
+    Blocks are (delivery time, file, line block); their sizes are
+    prefix-summed per hour of arrival and across hours.
     """
-    block_key = ["received_at", "source_file", "_block"]
-    counts = dedup.groupBy(*block_key).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("_hour", F.floor(F.unix_micros("received_at") / F.lit(HOUR_MICROS)))
-    offsets = exclusive_prefix(counts, ["n"], block_key, "_hour").select(*block_key, "n_before")
-    w = Window.partitionBy(*block_key).orderBy("line_no")
-    return (
-        dedup.join(offsets, block_key, "inner")
-        .withColumn(id_col, F.col("n_before") + F.row_number().over(w) - F.lit(1))
-        .drop("n_before")
+    hour = F.floor(F.unix_micros("received_at") / F.lit(HOUR_MICROS))
+    return number_rows(
+        dedup, ["received_at", "source_file", "line_no"], ["received_at", "source_file", "_block"], hour, id_col
     )
 
 
@@ -210,6 +203,20 @@ def type_document_loans(flat: DataFrame) -> DataFrame:
     return typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+DOC_GROUP = 1 << 16
+
+
+def number_document_loans(flat: DataFrame, id_col: str = "loan_ID") -> DataFrame:
+    """Zero-based position of each document loan in (doc_id, entry_pos, loan_pos) order.
+
+    A document arrives as one row and is unnested in one task, so the
+    within-document numbering runs per document; documents' loan counts are
+    prefix-summed across documents.
+    """
+    coarse = F.floor(F.col("doc_id") / F.lit(DOC_GROUP))
+    return number_rows(flat, DOC_KEY, ["doc_id"], coarse, id_col)
+
+
 def document_mismatches(flat: DataFrame) -> DataFrame:
     """Loans whose own customer differs from the entry holding them (trimmed compare)."""
     w = F.trim(F.col("wrapper_id"))

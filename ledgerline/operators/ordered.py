@@ -80,6 +80,29 @@ def exclusive_prefix(
     return out
 
 
+def number_rows(
+    df: DataFrame, order_by: Sequence[str], block_by: Sequence[str], coarse: Column, id_col: str
+) -> DataFrame:
+    """Add ``id_col``: the zero-based position of each row in ``order_by`` order.
+
+    ``block_by`` groups rows into blocks that are contiguous runs of the
+    order (a coarsening of its leading columns), and ``coarse`` is a
+    function of the block columns that does not decrease along the order.
+    Block sizes are prefix-summed in two levels and joined back; the row
+    number itself runs only inside one block. The result does not depend on
+    how the input is partitioned.
+    """
+    blocks = list(block_by)
+    counts = df.groupBy(*blocks).agg(F.count(F.lit(1)).alias("n")).withColumn("_coarse", coarse)
+    offsets = exclusive_prefix(counts, ["n"], blocks, "_coarse").select(*blocks, "n_before")
+    w = Window.partitionBy(*blocks).orderBy(*_cols(order_by))
+    return (
+        df.join(offsets, blocks, "inner")
+        .withColumn(id_col, F.col("n_before") + F.row_number().over(w) - F.lit(1))
+        .drop("n_before")
+    )
+
+
 def previous_date_gaps(
     df: DataFrame, date_col: str, id_col: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
