@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.parsing import (
     clean_text,
@@ -49,6 +50,29 @@ TYPED_COLUMNS = [
     "annual_income",
 ]
 
+# Schema of the typed loan table.
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("customer_ID", T.StringType()),
+        T.StructField("loan_date", T.DateType()),
+        T.StructField("amount", T.DecimalType(10, 0)),
+        T.StructField("fee", T.DecimalType(10, 0)),
+        T.StructField("loan_status", T.ShortType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("annual_income", T.DecimalType(10, 0)),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("violations", T.ArrayType(T.StringType())),
+    ]
+)
+
 # Rule names of a loan record, in reporting order.
 RULES = ["customer_ID", "loan_date", "amount", "fee", "annual_income", "loan_status", "term"]
 TERMS = ("short", "long")
@@ -152,6 +176,22 @@ def split_by_validity(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- documents
 
 DOC_KEY = ["doc_id", "entry_pos", "loan_pos"]
+# Schema of the typed document-loan table.
+DOC_TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("entry_pos", T.IntegerType()),
+        T.StructField("loan_pos", T.IntegerType()),
+        T.StructField("customer_ID", T.StringType()),
+        T.StructField("loan_date", T.DateType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("fee", T.LongType()),
+        T.StructField("loan_status", T.ShortType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("annual_income", T.LongType()),
+        T.StructField("valid", T.BooleanType()),
+    ]
+)
 DOC_LEAVES = ["customer_ID", "loan_date", "amount", "fee", "loan_status", "term", "annual_income"]
 
 
