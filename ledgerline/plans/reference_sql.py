@@ -606,3 +606,113 @@ SELECT c.loan_ID, c.customer_ID, o.roll_count, o.roll_mean, o.roll_min, o.roll_m
 FROM cust_loans c LEFT JOIN o USING (loan_ID)
 """
 )
+
+INCOME_MERGE = """
+WITH r AS (SELECT DISTINCT * FROM income_reports),
+w AS (SELECT customer_ID, arg_max_null(annual_income, (effective_date, reported_at, report_id)) AS inc,
+             max((effective_date, reported_at, report_id)) AS k
+      FROM r GROUP BY customer_ID),
+ids AS (SELECT customer_ID FROM borrowers UNION SELECT customer_ID FROM w)
+SELECT ids.customer_ID,
+  CASE WHEN w.customer_ID IS NOT NULL THEN w.inc ELSE b.annual_income END AS annual_income,
+  CASE WHEN w.customer_ID IS NOT NULL THEN 'report' ELSE 'master' END AS income_from,
+  w.k[1] AS effective_date
+FROM ids LEFT JOIN w USING (customer_ID) LEFT JOIN borrowers b USING (customer_ID)
+"""
+
+INCOME_AS_OF_LOAN = with_loans(
+    """
+, l AS (SELECT source_file, line_no, customer_ID, loan_date FROM typed_loans
+        WHERE customer_ID IS NOT NULL AND loan_date IS NOT NULL),
+m AS (SELECT l.source_file, l.line_no,
+        arg_max(r.report_id, (r.effective_date, r.reported_at, r.report_id)) AS report_id,
+        arg_max_null(r.annual_income, (r.effective_date, r.reported_at, r.report_id)) AS income_at_loan
+      FROM l JOIN income_reports r ON r.customer_ID = l.customer_ID AND r.effective_date <= l.loan_date
+      GROUP BY l.source_file, l.line_no)
+SELECT l.source_file, l.line_no, l.customer_ID, l.loan_date, m.report_id, m.income_at_loan
+FROM l LEFT JOIN m USING (source_file, line_no)
+"""
+)
+
+EVENTS_FEATURE_MATRIX = """
+WITH e AS (SELECT user_id, ts, event_type, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+           FROM events WHERE user_id IS NOT NULL),
+mt AS (SELECT user_id, event_type, count(*) AS n FROM e WHERE event_type IS NOT NULL GROUP BY ALL),
+mt1 AS (SELECT user_id, arg_min(event_type, (-n, event_type)) AS mode_event_type FROM mt GROUP BY 1),
+mh AS (SELECT user_id, hour(ts) AS h, count(*) AS n FROM e WHERE ts IS NOT NULL GROUP BY ALL),
+mh1 AS (SELECT user_id, CAST(arg_min(h, (-n, h)) AS INTEGER) AS mode_hour FROM mh GROUP BY 1),
+base AS (SELECT user_id, count(*) AS events, max(value) AS max_value, avg(value) AS mean_value,
+           min(value) AS min_value, count(DISTINCT event_type) AS num_event_types,
+           count(DISTINCT hour(ts)) AS num_hours,
+           avg(CASE WHEN isodow(ts) >= 6 THEN 1.0 ELSE 0.0 END) AS weekend_share,
+           min(ts) AS first_ts, max(ts) AS last_ts
+         FROM e GROUP BY user_id)
+SELECT b.user_id, b.events, b.max_value, b.mean_value, b.min_value, mt1.mode_event_type, b.num_event_types,
+       mh1.mode_hour, b.num_hours, b.weekend_share, b.first_ts, b.last_ts
+FROM base b LEFT JOIN mt1 USING (user_id) LEFT JOIN mh1 USING (user_id)
+"""
+
+EVENTS_GAP_STATS = """
+WITH e AS (SELECT user_id, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT user_id, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts)) AS gap FROM e)
+SELECT user_id, count(gap) AS gaps, min(gap) / 1e6 AS min_gap, avg(gap) / 1e6 AS mean_gap, max(gap) / 1e6 AS max_gap
+FROM g GROUP BY user_id
+"""
+
+BORROWER_INCOME_GAP = with_loans(
+    """
+, split AS (SELECT customer_ID, arg_min_null(annual_income, loan_ID) AS loan_income FROM cust_loans GROUP BY 1),
+w AS (SELECT customer_ID, arg_max_null(annual_income, (effective_date, reported_at, report_id)) AS report_income
+      FROM income_reports GROUP BY customer_ID),
+j AS (SELECT b.customer_ID, b.annual_income AS master_income, s.loan_income, w.report_income
+      FROM borrowers b LEFT JOIN split s USING (customer_ID) LEFT JOIN w USING (customer_ID))
+SELECT customer_ID, master_income, loan_income, report_income,
+  coalesce(((master_income IS NOT NULL)::INT + (loan_income IS NOT NULL)::INT + (report_income IS NOT NULL)::INT) >= 2
+    AND greatest(master_income, loan_income, report_income) <> least(master_income, loan_income, report_income),
+    false) AS differs
+FROM j
+"""
+)
+
+REQUEST_VALIDATION = """
+WITH lower_names AS (
+  SELECT request_id,
+    list_transform(transforms, lambda x: lower(trim(x))) AS lt,
+    list_transform(aggregations, lambda x: lower(trim(x))) AS la
+  FROM feature_requests),
+n AS (
+  SELECT request_id,
+    list_filter(lt, lambda x, i: list_position(lt, x) = i) AS t,
+    list_filter(la, lambda x, i: list_position(la, x) = i) AS a
+  FROM lower_names),
+u AS (
+  SELECT request_id, t, a, list_concat(
+    list_filter(coalesce(t, []), lambda x: NOT list_contains(['year', 'month', 'day', 'day_of_year',
+      'distance_to_holiday', 'is_month_end', 'is_month_start', 'time_since_previous', 'weekday', 'week',
+      'quarter', 'is_weekend', 'days_in_month', 'is_leap_year', 'cum_sum', 'diff', 'percentile', 'absolute'], x)),
+    list_filter(coalesce(a, []), lambda x: NOT list_contains(['max', 'min', 'mean', 'count', 'percent_true',
+      'num_unique', 'mode', 'sum', 'std', 'skew', 'median', 'first', 'last', 'entropy', 'trend',
+      'avg_time_between'], x))) AS uu
+  FROM n)
+SELECT request_id, t AS transforms, a AS aggregations,
+  list_filter(uu, lambda x, i: list_position(uu, x) = i) AS unknown, len(uu) = 0 AS valid
+FROM u
+"""
+
+RAW_LOAN_LOOKUP = (
+    "WITH typed AS ("
+    + NESTED_LOAN_TYPING
+    + """
+), members AS (
+  SELECT DISTINCT request_id, trim(unnest(customer_ids)) AS customer_ID FROM feature_requests
+  WHERE customer_ids IS NOT NULL
+), everyone AS (SELECT request_id FROM feature_requests WHERE customer_ids IS NULL),
+pairs AS (
+  SELECT m.request_id, t.* FROM typed t JOIN members m ON m.customer_ID = t.customer_ID WHERE t.valid
+  UNION ALL
+  SELECT e.request_id, t.* FROM typed t, everyone e WHERE t.valid
+)
+SELECT request_id, doc_id, entry_pos, loan_pos, customer_ID, loan_date, amount, fee, loan_status, term, annual_income
+FROM pairs
+"""
+)
