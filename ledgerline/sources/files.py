@@ -15,39 +15,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.ordered import exclusive_prefix
 from ledgerline.sources.tables import LOAN_DOCS, LOAN_TEXT
 
 _DOC_BODY = T.StructType([f for f in LOAN_DOCS.fields if f.name == "data"])
+# The seven loan fields of a CSV line, bound by position, all text.
+_CSV_FIELDS = ", ".join(f"{name} string" for name in LOAN_TEXT.fieldNames())
 
 
 def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read day-first CSV loan files as text lines shaped like ``loan_lines``.
 
-    Columns bind by position to the seven loan fields. ``source_file`` is the
-    file's path, ``received_at`` its modification time, and ``line_no`` the
-    1-based line number in the file (the header is line 1).
+    Columns bind by position to the seven loan fields, every cell as text.
+    ``source_file`` is the file's path, ``received_at`` its modification
+    time and ``line_no`` the 1-based line number in the file (the header is
+    line 1). Large files are still read in parallel splits: a line's number
+    is its position inside its split plus the line counts of the file's
+    earlier splits, carried over a per-split summary.
     """
-    raw = (
-        spark.read.schema(LOAN_TEXT)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    meta = raw.select(
-        "*",
+    lines = spark.read.text(path).select(
+        "value",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.row_index").alias("_row_index"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    splits = lines.groupBy("source_file", "_split").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_first")
+    ).withColumn("_coarse", F.floor(F.col("_split") / F.lit(1 << 30)))
+    carried = exclusive_prefix(splits, ["n"], ["_split"], "_coarse", partition_by=["source_file"]).select(
+        "source_file", "_split", "_first", "n_before"
     )
-    # row_index counts data rows in the file from 0; the header is line 1.
-    return meta.select(
+    numbered = lines.join(carried, ["source_file", "_split"], "inner").select(
         "source_file",
-        (F.col("_row_index") + 2).cast("int").alias("line_no"),
+        (F.col("n_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
         "received_at",
-        *LOAN_TEXT.fieldNames(),
+        F.from_csv(F.col("value"), _CSV_FIELDS).alias("cells"),
+        "value",
     )
+    body = numbered.where((F.col("line_no") > 1) & (F.trim(F.col("value")) != ""))
+    return body.select("source_file", "line_no", "received_at", *[F.col(f"cells.{c}").alias(c) for c in LOAN_TEXT.fieldNames()])
 
 
 def read_loan_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
