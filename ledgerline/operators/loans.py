@@ -219,7 +219,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 
 
 def type_document_loans(flat: DataFrame) -> DataFrame:
-    """Service typing of unnested loans, with ``valid`` flagging rejected loans.
+    """Strict typing of unnested loans, with ``valid`` flagging rejected loans.
 
     Numbers are whole (``860.75`` is null here, no rounding); ``valid`` is
     true only when all seven values are present, status is 0 or 1 and term is

@@ -53,7 +53,7 @@ def feature_definitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The service's default features for every customer of the flat lines."""
+    """The default features for every customer of the flat lines."""
     return feature_matrix(spark, root)[0]
 
 

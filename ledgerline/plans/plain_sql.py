@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the loan queries return, for DuckDB.
+"""Plain SQL statements of what the queries return, for DuckDB.
 
 These are independent, single-machine restatements used by the test suite
 to check the Spark plans on small tables: each runs over views named after

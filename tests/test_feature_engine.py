@@ -1,4 +1,4 @@
-"""The feature matrix engine: the service's golden request, definitions and rules."""
+"""The feature matrix engine: a known two-customer request, definitions and rules."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ CHILD = "customer_ID string, loan_ID long, loan_date date, amount long, fee long
 
 
 def golden(spark):
-    # Two customers from the service's golden request plus a third whose loan
+    # Two customers of a known request (made up for the test) plus a third whose loan
     # falls between their dates, so a late cohort filter would change values.
     loans = spark.createDataFrame(
         [

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline.plans import customers as Q
 from ledgerline.plans import loan_features as L
-from ledgerline.plans import reference_sql as R
+from ledgerline.plans import plain_sql as R
 from tests.compare import assert_same
 
 CUSTOMER = ["customer_ID"]
