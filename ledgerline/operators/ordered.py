@@ -24,7 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
 UNBOUNDED = Window.unboundedPreceding
+# Largest summary (rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -94,7 +98,16 @@ def number_rows(
     """
     blocks = list(block_by)
     counts = df.groupBy(*blocks).agg(F.count(F.lit(1)).alias("n")).withColumn("_coarse", coarse)
+    # The block summary (one row per block) feeds both prefix levels. Writing
+    # it once to the shared checkpoint folder stops the full input from being
+    # shuffled again for each use.
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = counts.checkpoint(eager=True)
     offsets = exclusive_prefix(counts, ["n"], blocks, "_coarse").select(*blocks, "n_before")
+    # Broadcast the offsets only when the materialised summary is provably
+    # small; a larger one is joined with a shuffle instead.
+    if counts.count() <= BROADCAST_MAX_ROWS:
+        offsets = F.broadcast(offsets)
     w = Window.partitionBy(*blocks).orderBy(*_cols(order_by))
     return (
         df.join(offsets, blocks, "inner")
