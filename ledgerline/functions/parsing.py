@@ -38,14 +38,19 @@ def parse_rounded_decimal(c: Column, digits: int = 10) -> Column:
     The rounding is decided on the text (the first fraction digit), so it is
     exact for any number of fraction digits. Returns ``decimal(digits, 0)``,
     null when the text has another form or the value needs more digits.
+    Only the form check uses a regular expression; the parts are cut with
+    plain string functions.
     """
     t = clean_text(c)
-    int_part = F.regexp_replace(F.regexp_extract(t, r"^-?([0-9]+)", 1), r"^0+(?=[0-9])", "")
-    first_fraction = F.regexp_extract(t, r"\.([0-9])", 1)
+    negative = t.startswith("-")
+    body = F.when(negative, F.substring(t, 2, 1 << 30)).otherwise(t)
+    whole = F.ltrim(F.substring_index(body, ".", 1), F.lit("0"))
+    whole = F.when(whole == F.lit(""), F.lit("0")).otherwise(whole)
+    first_fraction = F.when(F.instr(body, ".") > 0, F.substring(F.substring_index(body, ".", -1), 1, 1))
     bump = F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
-    magnitude = int_part.cast(f"decimal({digits + 1},0)") + bump
-    signed = F.when(t.startswith("-"), -magnitude).otherwise(magnitude)
-    fits = F.length(int_part) <= F.lit(digits)
+    magnitude = whole.cast(f"decimal({digits + 1},0)") + bump
+    signed = F.when(negative, -magnitude).otherwise(magnitude)
+    fits = F.length(whole) <= F.lit(digits)
     return F.when(t.rlike(DECIMAL_NUMBER) & fits, signed.try_cast(f"decimal({digits},0)"))
 
 
