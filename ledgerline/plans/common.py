@@ -13,6 +13,7 @@ from ledgerline.operators.loans import (
     type_line_cells,
     TYPED_COLUMNS,
 )
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.tables import read_table
 
 
@@ -31,9 +32,18 @@ def numbered_loans(spark: SparkSession, root: str) -> DataFrame:
     return type_line_cells(number_lines(dedup)).select(*TYPED_COLUMNS, "loan_ID")
 
 
-def customer_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Numbered typed lines that name a customer."""
-    return numbered_loans(spark, root).where(F.col("customer_ID").isNotNull())
+def customer_loans(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """Numbered typed lines that name a customer.
+
+    ``materialize`` writes them once to the shared checkpoint folder, for
+    plans that read the loans several times (each read would otherwise
+    repeat the scan and the deduplication shuffle).
+    """
+    loans = numbered_loans(spark, root).where(F.col("customer_ID").isNotNull())
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        loans = loans.checkpoint(eager=True)
+    return loans
 
 
 def document_loans_text(spark: SparkSession, root: str) -> DataFrame:
