@@ -158,7 +158,7 @@ def amount_own_stat_counts(spark: SparkSession, root: str) -> DataFrame:
     those counts and joined back to them, never to the raw rows. Above and
     below compare ``amount * n`` with the exact sum.
     """
-    loans = common.customer_loans(spark, root)
+    loans = common.customer_loans(spark, root, materialize=True)
     counts = A.value_counts(loans, ["customer_ID"], F.col("amount"), name="amount")
     dated = counts.where(F.col("amount").isNotNull())
     a = F.col("amount").cast("decimal(38,0)")

@@ -30,7 +30,7 @@ ROLLING_DAYS = 30
 
 def time_since_previous_global(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since the previous loan across all customers, in (date, loan_ID) order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date")
+    loans = common.customer_loans(spark, root, materialize=True).select("loan_ID", "customer_ID", "loan_date")
     return seconds_since_previous(loans, "loan_date", "loan_ID").select(
         "loan_ID", "customer_ID", "loan_date", "seconds"
     )
@@ -38,7 +38,7 @@ def time_since_previous_global(spark: SparkSession, root: str) -> DataFrame:
 
 def time_since_previous_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since the same customer's previous loan, in (date, loan_ID) order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date")
+    loans = common.customer_loans(spark, root, materialize=True).select("loan_ID", "customer_ID", "loan_date")
     return seconds_since_previous(loans, "loan_date", "loan_ID", ["customer_ID"]).select(
         "loan_ID", "customer_ID", "loan_date", "seconds"
     )
@@ -188,7 +188,7 @@ def loan_comparisons(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_amount_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Running count, sum, mean, min and max of each customer's amounts in time order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = common.customer_loans(spark, root, materialize=True).select("loan_ID", "customer_ID", "loan_date", "amount")
     out = running_stats(loans, "amount", "loan_date", "loan_ID", ["customer_ID"])
     return out.select(
         "loan_ID",
@@ -203,14 +203,14 @@ def cumulative_amount_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_amount_global(spark: SparkSession, root: str) -> DataFrame:
     """Running count and sum of amounts across all loans in time order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = common.customer_loans(spark, root, materialize=True).select("loan_ID", "customer_ID", "loan_date", "amount")
     out = running_stats(loans, "amount", "loan_date", "loan_ID")
     return out.select("loan_ID", "customer_ID", "cum_count", F.col("cum_sum").cast("decimal(20,0)").alias("cum_sum"))
 
 
 def amount_change_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Change from the same customer's previous loan in time order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = common.customer_loans(spark, root, materialize=True).select("loan_ID", "customer_ID", "loan_date", "amount")
     out = previous_row(loans, ["amount"], "loan_date", "loan_ID", ["customer_ID"])
     diff = F.col("amount") - F.col("prev_amount")
     days = F.datediff("loan_date", "prev_loan_date")
@@ -226,13 +226,13 @@ def amount_change_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Percentile rank of each loan's amount among all loans."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "amount")
+    loans = common.customer_loans(spark, root, materialize=True).select("loan_ID", "customer_ID", "amount")
     return percentile_rank(loans, "amount").select("loan_ID", "customer_ID", "percentile")
 
 
 def rolling_amount_stats(spark: SparkSession, root: str, days: int = ROLLING_DAYS) -> DataFrame:
     """Trailing 30-day statistics of each customer's amounts at every loan."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = common.customer_loans(spark, root, materialize=True).select("loan_ID", "customer_ID", "loan_date", "amount")
     out = trailing_day_stats(loans, "amount", "loan_date", ["customer_ID"], days)
     return out.select(
         "loan_ID",

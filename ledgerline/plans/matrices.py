@@ -25,7 +25,9 @@ def loan_entities(spark: SparkSession, root: str, cutoff: dt.date | None = None)
     With ``cutoff`` only loans dated on or before it are children; every
     customer stays a parent (with zero counts when no loan qualifies).
     """
-    customers, loans = split_customers(common.customer_loans(spark, root))
+    # The loans feed the customer table, the aggregates and every table-wide
+    # transform, so they are materialised once.
+    customers, loans = split_customers(common.customer_loans(spark, root, materialize=True))
     child = loans.select(*CHILD_COLUMNS)
     if cutoff is not None:
         child = child.where(F.col("loan_date") <= F.lit(cutoff))
@@ -47,7 +49,8 @@ def feature_matrix(
 
 def feature_definitions(spark: SparkSession, root: str) -> DataFrame:
     """Definitions of the default feature matrix, derived from the loan schema alone."""
-    parents, child = loan_entities(spark, root)
+    customers, loans = split_customers(common.customer_loans(spark, root))
+    parents, child = customers.select("customer_ID", "annual_income"), loans.select(*CHILD_COLUMNS)
     plan = plan_features(child, parents, "customer_ID", "loan_ID", "loan_date", logical_overrides=LOAN_OVERRIDES)
     return definitions_frame(spark, plan.definitions())
 
