@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +85,21 @@ def exclusive_prefix(
     return out
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the stored copy.
+
+    The input is cached while it is written, because a checkpoint would
+    otherwise compute it twice (once to count, once to save); the cache is
+    released as soon as the stored copy exists.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def number_rows(
     df: DataFrame, order_by: Sequence[str], block_by: Sequence[str], coarse: Column, id_col: str
 ) -> DataFrame:
@@ -101,8 +117,7 @@ def number_rows(
     # The block summary (one row per block) feeds both prefix levels. Writing
     # it once to the shared checkpoint folder stops the full input from being
     # shuffled again for each use.
-    ensure_checkpoint_dir(df.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    counts = checkpointed(counts)
     offsets = exclusive_prefix(counts, ["n"], blocks, "_coarse").select(*blocks, "n_before")
     # Broadcast the offsets only when the materialised summary is provably
     # small; a larger one is joined with a shuffle instead.

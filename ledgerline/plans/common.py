@@ -13,7 +13,7 @@ from ledgerline.operators.loans import (
     type_line_cells,
     TYPED_COLUMNS,
 )
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.operators.ordered import checkpointed
 from ledgerline.sources.tables import read_table
 
 
@@ -41,8 +41,7 @@ def customer_loans(spark: SparkSession, root: str, materialize: bool = False) ->
     """
     loans = numbered_loans(spark, root).where(F.col("customer_ID").isNotNull())
     if materialize:
-        ensure_checkpoint_dir(spark)
-        loans = loans.checkpoint(eager=True)
+        loans = checkpointed(loans)
     return loans
 
 
