@@ -18,8 +18,8 @@ DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def clean_text(c: Column) -> Column:
-    """Trim surrounding spaces; empty text becomes null."""
-    t = F.trim(c)
+    """Trim surrounding white space; empty text becomes null."""
+    t = F.trim(c, F.lit(" \t\n\r\x0b\x0c"))
     return F.when(t != F.lit(""), t)
 
 

@@ -22,14 +22,14 @@ RISK_CUTOFF = dt.date(2023, 12, 31)
 def loan_entities(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """(customers, loans) of the flat lines: parent attributes from each first line.
 
-    With ``cutoff`` only loans dated on or before it are children; every
-    customer stays a parent (with zero counts when no loan qualifies).
+    With ``cutoff`` only loans dated on or before it count, also for which
+    customers there are and what income they have.
     """
-    customers, loans = split_customers(common.customer_loans(spark, root))
-    child = loans.select(*CHILD_COLUMNS)
+    loans = common.customer_loans(spark, root)
     if cutoff is not None:
-        child = child.where(F.col("loan_date") <= F.lit(cutoff))
-    return customers.select("customer_ID", "annual_income"), child
+        loans = loans.where(F.col("loan_date") <= F.lit(cutoff))
+    customers, loans = split_customers(loans)
+    return customers.select("customer_ID", "annual_income"), loans.select(*CHILD_COLUMNS)
 
 
 def feature_matrix(
