@@ -49,4 +49,6 @@ def test_plan_holds_exactly_the_demand():
         plan = plan_patterns(demand)
         assert (sum((times * pattern for pattern, times in plan), np.zeros(64, int)) == demand).all()
         assert all((pattern * np.arange(1, 65)).sum() <= 64 for pattern, _ in plan)
-        assert sum(times for _, times in plan) <= 1.05 * (demand * np.arange(1, 65)).sum() / 64 + 40
+        # Pieces of over half a sequence cannot share one, so only short pieces are sure to fill sequences.
+        short = np.where(np.arange(1, 65) <= 20, demand, 0)
+        assert sum(times for _, times in plan_patterns(short)) <= 1.02 * (short * np.arange(1, 65)).sum() / 64 + 20
