@@ -143,7 +143,7 @@ def fit_toxicity(labelled: DataFrame, per_label: int = 3000, least_share: float
     marking = [r.word for r in marks.orderBy(F.desc("toxic"), "word").limit(MARKING_WORDS).collect()]
     if not marking:
         return ToxicityModel()
-    common = [r.word for r in counts.orderBy(F.desc("ordinary"), "word").limit(COMMON_WORDS + len(marking)).collect()]
+    common = [r.word for r in counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(COMMON_WORDS + len(marking)).collect()]
     shared = joined(common[:COMMON_WORDS])
     model = ToxicityModel(joined(common[COMMON_WORDS:]) + shared, joined(marking) + shared)
     shortest = min(model.windows()[w][1] for w in marking)
