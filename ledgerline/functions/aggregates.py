@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.calendar import clock_micros, seconds_between
 from ledgerline.operators.ordered import date_order_key
 
 
@@ -23,12 +24,17 @@ def as_double(c: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
+def without_nan(c: Column) -> Column:
+    """A numeric column of the same type with NaN treated as null."""
+    return F.when(~F.isnan(c), c)
+
+
 def max_(c: Column) -> Column:
-    return F.max(c)
+    return F.max(without_nan(c))
 
 
 def min_(c: Column) -> Column:
-    return F.min(c)
+    return F.min(without_nan(c))
 
 
 def mean(c: Column) -> Column:
@@ -41,7 +47,7 @@ def count_rows(key: Column) -> Column:
 
 def sum_or_zero(c: Column) -> Column:
     """Sum of non-null values, 0 when there are none (the input type's zero)."""
-    return F.coalesce(F.sum(c), F.lit(0))
+    return F.coalesce(F.sum(without_nan(c)), F.lit(0))
 
 
 def std(c: Column) -> Column:
@@ -117,14 +123,14 @@ def last(c: Column, time: Column, key: Column) -> Column:
 
 def trend(y: Column, time: Column) -> Column:
     """Least-squares slope of ``y`` per day of ``time``; null below three points."""
-    x = F.unix_date(F.to_date(time)).cast("double")
+    x = clock_micros(time).cast("double") / F.lit(86_400_000_000)
     yd = as_double(y)
     return F.when(F.regr_count(yd, x) >= 3, F.regr_slope(yd, x))
 
 
 def avg_time_between(time: Column) -> Column:
     """Mean gap in seconds between consecutive dated rows; null below two rows."""
-    span = F.datediff(F.max(time), F.min(time)).cast("double") * F.lit(86400.0)
+    span = seconds_between(F.min(time), F.max(time))
     n = F.count(time)
     return F.when(n >= 2, span / (n - 1).cast("double"))
 

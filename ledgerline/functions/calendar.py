@@ -89,9 +89,20 @@ def days_to_seconds(days: Column) -> Column:
     return days.cast("double") * F.lit(float(SECONDS_PER_DAY))
 
 
+def clock_micros(time: Column) -> Column:
+    """Microseconds from midnight of 1970-01-01 to a date or timestamp, as its clock shows.
+
+    Dates count as midnight. No time zone takes part, so a day always has 24
+    hours; timestamps with a zone show the session's clock.
+    """
+    clock = time.cast("timestamp_ntz")
+    minutes = F.unix_date(clock.cast("date")).cast("long") * 1440 + F.hour(clock) * 60 + F.minute(clock)
+    return minutes * 60_000_000 + (F.date_part(F.lit("second"), clock) * 1_000_000).cast("long")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end`` at microsecond precision (dates count as midnight)."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
+    return (clock_micros(end) - clock_micros(start)).cast("double") / F.lit(1e6)
 
 
 def unix_day(d: Column) -> Column:

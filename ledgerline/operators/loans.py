@@ -131,12 +131,6 @@ def number_lines(dedup: DataFrame, id_col: str = "loan_ID") -> DataFrame:
     )
 
 
-def numbered_loans(lines: DataFrame) -> DataFrame:
-    """Typed distinct lines with ``loan_ID`` (loan_typing plus loan_numbering)."""
-    dedup = first_deliveries(lines)
-    return type_line_cells(number_lines(dedup)).select(*TYPED_COLUMNS, "loan_ID")
-
-
 def violations(df: DataFrame) -> Column:
     """Names of the record rules a raw line breaks, each once, in rule order.
 

@@ -20,11 +20,14 @@ data) replaces the row-level window entirely.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerline.functions.calendar import clock_micros, seconds_between
 from ledgerline.session import ensure_checkpoint_dir
 
 UNBOUNDED = Window.unboundedPreceding
@@ -140,7 +143,8 @@ def previous_date_gaps(
     date is the last row of the previous date present; every later row of the
     same date has a previous row on the same date. The summary has one row
     per distinct (partition, date), so even the hottest key spans at most
-    one row per calendar day.
+    one row per calendar day. Timestamps have no such bound: their summary is
+    written once and carried from day to day.
     """
     part = list(partition_by)
     per_date = (
@@ -148,6 +152,10 @@ def previous_date_gaps(
         .groupBy(*part, date_col)
         .agg(F.min(id_col).alias("_first_id"))
     )
+    if not isinstance(df.schema[date_col].dataType, T.DateType):
+        days = per_date.withColumn("_day", F.to_date(date_col)).withColumn("_prev", F.col(date_col))
+        before = exclusive_prefix(checkpointed(days), [], [date_col], "_day", part, maxes=["_prev"])
+        return before.withColumnRenamed("_prev_before", "_prev_date").drop("_day", "_prev")
     w = Window.partitionBy(*part).orderBy(date_col)
     return per_date.withColumn("_prev_date", F.lag(date_col).over(w))
 
@@ -167,19 +175,20 @@ def seconds_since_previous(
     seconds = (
         F.when(F.col(date_col).isNull(), F.lit(None).cast("double"))
         .when(F.col(id_col) != F.col("_first_id"), F.lit(0.0))
-        .otherwise(F.datediff(F.col(date_col), F.col("_prev_date")).cast("double") * F.lit(86400.0))
+        .otherwise(seconds_between(F.col("_prev_date"), F.col(date_col)))
     )
     return joined.withColumn(out, seconds).drop("_first_id", "_prev_date")
 
 
 def date_order_key(date_col: Column, id_col: Column) -> Column:
-    """One ``long`` that sorts like ``(date, id)``.
+    """One number that sorts like ``(date, id)``, for dates and timestamps.
 
-    ``unix_date * 2^43 + id`` keeps ``min_by``/``max_by`` on hash aggregation
-    (a struct ordering would force sort aggregation). Valid for ids below
-    2^43 and dates within about 1,400 years of 1970.
+    A decimal keeps ``min_by``/``max_by`` on hash aggregation (a struct
+    ordering would force sort aggregation) and has room for every date of
+    the years 1 to 9999 and every id from 0 on.
     """
-    return F.unix_date(date_col).cast("long") * F.lit(1 << 43) + id_col.cast("long")
+    above_ids = F.lit(Decimal(10**19))
+    return clock_micros(date_col).cast("decimal(18,0)") * above_ids + id_col.cast("decimal(19,0)")
 
 
 def block_of(id_col: Column, block_size: int) -> Column:

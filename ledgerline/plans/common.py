@@ -13,7 +13,6 @@ from ledgerline.operators.loans import (
     type_line_cells,
     TYPED_COLUMNS,
 )
-from ledgerline.operators.ordered import checkpointed
 from ledgerline.sources.tables import read_table
 
 
@@ -32,17 +31,14 @@ def numbered_loans(spark: SparkSession, root: str) -> DataFrame:
     return type_line_cells(number_lines(dedup)).select(*TYPED_COLUMNS, "loan_ID")
 
 
-def customer_loans(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
-    """Numbered typed lines that name a customer.
+def typed_customer_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Typed lines that name a customer, without a number: no job runs to plan them."""
+    return typed_loans(spark, root).where(F.col("customer_ID").isNotNull())
 
-    ``materialize`` writes them once to the shared checkpoint folder, for
-    plans that read the loans several times (each read would otherwise
-    repeat the scan and the deduplication shuffle).
-    """
-    loans = numbered_loans(spark, root).where(F.col("customer_ID").isNotNull())
-    if materialize:
-        loans = checkpointed(loans)
-    return loans
+
+def customer_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered typed lines that name a customer."""
+    return numbered_loans(spark, root).where(F.col("customer_ID").isNotNull())
 
 
 def document_loans_text(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ BAND_LOW, BAND_HIGH = 500, 2000
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     """The batch job's 13-column profile of every customer of the flat lines."""
-    return profile_of(common.customer_loans(spark, root), F.col("loan_ID"))
+    return profile_of(common.typed_customer_loans(spark, root), F.struct("received_at", "source_file", "line_no"))
 
 
 def customer_profile_nested(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def orders_loan_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_spread_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sum, sample std, adjusted skewness and population variance of amount and fee."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     aggs = []
     for x in ("amount", "fee"):
         c = F.col(x)
@@ -75,7 +75,7 @@ def customer_spread_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_median_amount(spark: SparkSession, root: str) -> DataFrame:
     """Exact median amount and fee per customer."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     return loans.groupBy("customer_ID").agg(
         A.median(F.col("amount")).alias("median_amount"), A.median(F.col("fee")).alias("median_fee")
     )
@@ -95,7 +95,7 @@ def first_last_loan(spark: SparkSession, root: str) -> DataFrame:
 
 def month_end_rollups(spark: SparkSession, root: str) -> DataFrame:
     """How many, any and all of a customer's loans fall on a month end."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     flag = C.is_month_end(F.col("loan_date"))
     return loans.groupBy("customer_ID").agg(
         A.num_true(flag).alias("num_true"), A.any_true(flag).alias("any_true"), A.all_true(flag).alias("all_true")
@@ -104,28 +104,28 @@ def month_end_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 def term_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Shannon entropy (nats) of each customer's loan terms."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     counts = A.value_counts(loans, ["customer_ID"], F.col("term"))
     return A.entropy_from_counts(counts, ["customer_ID"])
 
 
 def top_loan_months(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's three most common loan months."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     counts = A.value_counts(loans, ["customer_ID"], C.month(F.col("loan_date")))
     return A.most_common_from_counts(counts, ["customer_ID"], n=3, prefix="month_")
 
 
 def avg_time_between_loans(spark: SparkSession, root: str) -> DataFrame:
     """Mean seconds between a customer's consecutive dated loans."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     return loans.groupBy("customer_ID").agg(A.avg_time_between(F.col("loan_date")).alias("avg_seconds"))
 
 
 def time_since_first_last(spark: SparkSession, root: str, cutoff: dt.datetime = REPORT_CUTOFF) -> DataFrame:
     """Seconds from each customer's first and last loan date to the cutoff."""
-    loans = common.customer_loans(spark, root)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    loans = common.typed_customer_loans(spark, root)
+    cut = F.lit(str(cutoff)).cast("timestamp_ntz")
     return loans.groupBy("customer_ID").agg(
         C.seconds_between(F.min("loan_date").cast("timestamp_ntz"), cut).alias("since_first"),
         C.seconds_between(F.max("loan_date").cast("timestamp_ntz"), cut).alias("since_last"),
@@ -134,13 +134,13 @@ def time_since_first_last(spark: SparkSession, root: str, cutoff: dt.datetime =
 
 def amount_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares slope of amount per day for each customer."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     return loans.groupBy("customer_ID").agg(A.trend(F.col("amount"), F.col("loan_date")).alias("slope"))
 
 
 def amount_band_counts(spark: SparkSession, root: str, low: int = BAND_LOW, high: int = BAND_HIGH) -> DataFrame:
     """Loans above, below, inside and outside fixed amount bounds."""
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     a = F.col("amount")
     return loans.groupBy("customer_ID").agg(
         A.count_greater_than(a, high).alias("above"),
@@ -158,7 +158,7 @@ def amount_own_stat_counts(spark: SparkSession, root: str) -> DataFrame:
     those counts and joined back to them, never to the raw rows. Above and
     below compare ``amount * n`` with the exact sum.
     """
-    loans = common.customer_loans(spark, root)
+    loans = common.typed_customer_loans(spark, root)
     counts = A.value_counts(loans, ["customer_ID"], F.col("amount"), name="amount")
     dated = counts.where(F.col("amount").isNotNull())
     a = F.col("amount").cast("decimal(38,0)")
@@ -192,7 +192,7 @@ def amount_own_stat_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_customers_by_loans(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` customers with the most loan lines (a top-k report)."""
-    loans = common.typed_loans(spark, root).where(F.col("customer_ID").isNotNull())
+    loans = common.typed_customer_loans(spark, root)
     per = loans.groupBy("customer_ID").agg(
         F.count(F.lit(1)).alias("loans"), A.sum_or_zero(F.col("amount")).alias("amount_sum")
     )
@@ -260,7 +260,7 @@ def income_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def borrower_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Loan roll-ups attached to every borrower, including those without loans."""
     borrowers = read_table(spark, root, "borrowers").select("customer_ID", "annual_income")
-    loans = common.typed_loans(spark, root).where(F.col("customer_ID").isNotNull())
+    loans = common.typed_customer_loans(spark, root)
     out = roll_up(
         borrowers,
         loans,

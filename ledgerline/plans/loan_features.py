@@ -108,7 +108,7 @@ def loan_age(spark: SparkSession, root: str, cutoff: dt.datetime = REPORT_CUTOFF
     loans spread over several tasks.
     """
     loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date")
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = F.lit(str(cutoff)).cast("timestamp_ntz")
     borrowers = read_table(spark, root, "borrowers").select(
         "customer_ID", (F.datediff(F.lit(cutoff.date()), F.col("opened_on")) / F.lit(365.0)).alias("account_age_years")
     )

@@ -11,6 +11,7 @@ from ledgerline.features.dfs import FeatureDef, build_feature_matrix, definition
 from ledgerline.features.primitives import Aggregation, Transform
 from ledgerline.functions.logical_types import CATEGORICAL, NUMERIC
 from ledgerline.operators.entities import split_customers
+from ledgerline.operators.loans import TYPED_SCHEMA
 from ledgerline.plans import common
 
 CHILD_COLUMNS = ["customer_ID", "loan_ID", "loan_date", "amount", "fee", "loan_status", "term"]
@@ -47,7 +48,8 @@ def feature_matrix(
 
 def feature_definitions(spark: SparkSession, root: str) -> DataFrame:
     """Definitions of the default feature matrix, derived from the loan schema alone."""
-    parents, child = loan_entities(spark, root)
+    loans = spark.createDataFrame([], TYPED_SCHEMA).withColumn("loan_ID", F.lit(0).cast("long"))
+    parents, child = loans.select("customer_ID", "annual_income"), loans.select(*CHILD_COLUMNS)
     plan = plan_features(child, parents, "customer_ID", "loan_ID", "loan_date", logical_overrides=LOAN_OVERRIDES)
     return definitions_frame(spark, plan.definitions())
 

@@ -23,15 +23,12 @@ _DOC_BODY = T.StructType([f for f in LOAN_DOCS.fields if f.name == "data"])
 _CSV_FIELDS = ", ".join(f"{name} string" for name in LOAN_TEXT.fieldNames())
 
 
-def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read day-first CSV loan files as text lines shaped like ``loan_lines``.
+def numbered_text(spark: SparkSession, path: str) -> DataFrame:
+    """source_file, line_no (from 1), received_at and value of every line of the text files at ``path``.
 
-    Columns bind by position to the seven loan fields, every cell as text.
-    ``source_file`` is the file's path, ``received_at`` its modification
-    time and ``line_no`` the 1-based line number in the file (the header is
-    line 1). Large files are still read in parallel splits: a line's number
-    is its position inside its split plus the line counts of the file's
-    earlier splits, carried over a per-split summary.
+    Large files are read in parallel splits: a line's number is its position
+    inside its split plus the line counts of the file's earlier splits,
+    carried over a per-split summary.
     """
     lines = spark.read.text(path).select(
         "value",
@@ -46,15 +43,22 @@ def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
     carried = exclusive_prefix(splits, ["n"], ["_split"], "_coarse", partition_by=["source_file"]).select(
         "source_file", "_split", "_first", "n_before"
     )
-    numbered = lines.join(carried, ["source_file", "_split"], "inner").select(
-        "source_file",
-        (F.col("n_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
-        "received_at",
-        F.from_csv(F.col("value"), _CSV_FIELDS).alias("cells"),
-        "value",
+    line_no = (F.col("n_before") + F.col("_pos") - F.col("_first") + 1).alias("line_no")
+    return lines.join(carried, ["source_file", "_split"], "inner").select("source_file", line_no, "received_at", "value")
+
+
+def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read day-first CSV loan files as text lines shaped like ``loan_lines``.
+
+    Columns bind by position to the seven loan fields, every cell as text.
+    ``source_file`` is the file's path, ``received_at`` its modification
+    time and ``line_no`` the line number in the file (the header is line 1).
+    """
+    lines = numbered_text(spark, path).where((F.col("line_no") > 1) & (F.trim(F.col("value")) != ""))
+    cells = F.from_csv(F.col("value"), _CSV_FIELDS).alias("cells")
+    return lines.select("source_file", F.col("line_no").cast("int"), "received_at", cells).select(
+        "source_file", "line_no", "received_at", *[F.col(f"cells.{c}").alias(c) for c in LOAN_TEXT.fieldNames()]
     )
-    body = numbered.where((F.col("line_no") > 1) & (F.trim(F.col("value")) != ""))
-    return body.select("source_file", "line_no", "received_at", *[F.col(f"cells.{c}").alias(c) for c in LOAN_TEXT.fieldNames()])
 
 
 def read_loan_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -62,16 +66,19 @@ def read_loan_json(spark: SparkSession, path: str, multi_line: bool = True) -> D
 
     ``multi_line=True`` reads one document per file; such a file is read by
     one task, so large feeds should land as many files or as JSON Lines
-    (``multi_line=False``), one ``{"data": [...]}`` object per line.
+    (``multi_line=False``), one ``{"data": [...]}`` object per line. A
+    document is identified by its file, and in JSON Lines by its line too.
     """
-    raw = spark.read.schema(_DOC_BODY).option("multiLine", multi_line).json(path)
-    # A document is identified by its file; with JSON Lines every line of a
-    # file belongs to that file's document.
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        "data",
+    if multi_line:
+        raw = spark.read.schema(_DOC_BODY).option("multiLine", True).json(path)
+        name, received = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+        return raw.select(F.xxhash64(name).alias("doc_id"), name.alias("file_name"), received.alias("received_at"), "data")
+    lines = numbered_text(spark, path).where(F.trim(F.col("value")) != "")
+    return lines.select(
+        F.xxhash64("source_file", "line_no").alias("doc_id"),
+        F.col("source_file").alias("file_name"),
+        "received_at",
+        F.from_json("value", _DOC_BODY).getField("data").alias("data"),
     )
 
 
