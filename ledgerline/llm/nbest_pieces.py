@@ -7,7 +7,8 @@ which therefore finds complete segmentations in order, best first.
 
 No piece goes on after a word into the white space behind it, so the lattice
 falls apart at word starts: words are searched one by one and remembered, and
-the best segmentations of a text combine those of its words.
+the best segmentations of a text combine those of its words. An automaton
+finds all pieces in a word in one pass.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from collections.abc import Iterator
 from itertools import count
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -42,8 +44,14 @@ class PieceLattice(dict):
         self.bytes_of = {i: int(sp.id_to_piece(i)[1:-1], 16) for i in ids if sp.is_byte(i)}
         special = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)} | self.bytes_of.keys()
         self.texts = ["" if i in special else sp.id_to_piece(i) for i in ids]
+        self.is_byte = np.array([i in self.bytes_of for i in ids])
         self.pieces = {p: (sp.get_score(i), i.to_bytes(4, "little")) for i, p in enumerate(self.texts) if p}
-        self.longest = max(map(len, self.pieces))
+        self.letters = {p for p in self.pieces if len(p) == 1}
+        automaton = ahocorasick.Automaton()
+        for piece, (score, piece_id) in self.pieces.items():
+            automaton.add_word(piece, (len(piece), score, piece_id))
+        automaton.make_automaton()
+        self.matches = automaton.iter  # (last position, (length, score, id)) of every piece in a word, by position
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
             raise ValueError("a piece reaches over the start of a word")
         self.byte_ids = {b: i.to_bytes(4, "little") for i, b in self.bytes_of.items()}
@@ -57,20 +65,18 @@ class PieceLattice(dict):
         return self.unknown_score, self.unknown_id
 
     def __missing__(self, word: str) -> list[Segmentation]:
-        end, pieces = len(word), self.pieces
+        end = len(word)
         reach = [0.0] + [-np.inf] * end
         arcs: list[list[tuple[int, float, bytes]]] = [[] for _ in range(end + 1)]
-        for start in range(end):
-            so_far = reach[start]
-            for stop in range(start + 1, min(end, start + self.longest) + 1):
-                found = pieces.get(word[start:stop])
-                if found is None:
-                    if stop > start + 1 or word[start] in pieces:
-                        continue
-                    found = self.unknown(word[start])
-                arcs[stop].append((start, *found))
-                if so_far + found[0] > reach[stop]:
-                    reach[stop] = so_far + found[0]
+        matches = self.matches(word)
+        if not self.letters.issuperset(word):
+            unknown = [(i, (1, *self.unknown(c))) for i, c in enumerate(word) if c not in self.letters]
+            matches = sorted([*matches, *unknown], key=lambda match: match[0])
+        for last, (length, score, ids) in matches:
+            start, stop = last + 1 - length, last + 1
+            arcs[stop].append((start, score, ids))
+            if reach[start] + score > reach[stop]:
+                reach[stop] = reach[start] + score
         order, found, open_paths = count(), [], [(-reach[end], end, 0, 0.0, None)]
         while open_paths and len(found) < self.best:
             _, at, _, behind, path = heapq.heappop(open_paths)
@@ -115,11 +121,11 @@ class PieceLattice(dict):
 
     def decode(self, ids: bytes) -> str:
         """The normalised text of piece ids, without the space that normalising puts first."""
-        numbers = np.frombuffer(ids, "<u4").tolist()
-        if self.bytes_of.keys().isdisjoint(numbers):
-            text = "".join([self.texts[i] for i in numbers])
+        numbers = np.frombuffer(ids, "<u4")
+        if not self.is_byte[numbers].any():
+            text = "".join(map(self.texts.__getitem__, numbers.tolist()))
         else:
-            parts = (bytes([self.bytes_of[i]]) if i in self.bytes_of else self.texts[i].encode() for i in numbers)
+            parts = (bytes([self.bytes_of[i]]) if i in self.bytes_of else self.texts[i].encode() for i in numbers.tolist())
             text = b"".join(parts).decode("utf-8", "replace")
         return text.replace(SPACE, " ")[1:]
 
