@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import count
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -31,21 +32,24 @@ from ledgerline.llm.common import documents
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 REMEMBERED = 300_000
+ROWS_AT_ONCE = 200
 Segmentation = tuple[float, bytes]  # summed piece scores; piece ids as little-endian unsigned 32-bit integers
 
 
 class PieceLattice(dict):
-    """Maps words to their best segmentations, best first."""
+    """Maps words to (best score, its ids, loss of the next segmentation, all segmentations found, best first)."""
 
     def __init__(self, model: bytes, best: int):
         self.best = best
         self.processor = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
-        self.bytes_of = {i: int(sp.id_to_piece(i)[1:-1], 16) for i in ids if sp.is_byte(i)}
-        special = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)} | self.bytes_of.keys()
-        self.texts = ["" if i in special else sp.id_to_piece(i) for i in ids]
-        self.is_byte = np.array([i in self.bytes_of for i in ids])
-        self.pieces = {p: (sp.get_score(i), i.to_bytes(4, "little")) for i, p in enumerate(self.texts) if p}
+        bytes_of = {i: int(sp.id_to_piece(i)[1:-1], 16) for i in ids if sp.is_byte(i)}
+        special = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)} | bytes_of.keys()
+        texts = ["" if i in special else sp.id_to_piece(i) for i in ids]
+        self.pieces = {p: (sp.get_score(i), i.to_bytes(4, "little")) for i, p in enumerate(texts) if p}
+        # What each piece adds to a text in UTF-8, and an empty piece at the end.
+        self.spelled = [bytes([bytes_of[i]]) if i in bytes_of else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
+        self.spelled.append(b"")
         self.letters = {p for p in self.pieces if len(p) == 1}
         automaton = ahocorasick.Automaton()
         for piece, (score, piece_id) in self.pieces.items():
@@ -54,7 +58,7 @@ class PieceLattice(dict):
         self.matches = automaton.iter  # (last position, (length, score, id)) of every piece in a word, by position
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
             raise ValueError("a piece reaches over the start of a word")
-        self.byte_ids = {b: i.to_bytes(4, "little") for i, b in self.bytes_of.items()}
+        self.byte_ids = {b: i.to_bytes(4, "little") for i, b in bytes_of.items()}
         self.unknown_id = sp.unk_id().to_bytes(4, "little")
         self.unknown_score = min(score for score, _ in self.pieces.values()) - 10
 
@@ -64,7 +68,7 @@ class PieceLattice(dict):
             return self.unknown_score, b"".join([self.byte_ids[b] for b in char.encode("utf-8", "replace")])
         return self.unknown_score, self.unknown_id
 
-    def __missing__(self, word: str) -> list[Segmentation]:
+    def __missing__(self, word: str) -> tuple[float, bytes, float, list[Segmentation]]:
         end = len(word)
         reach = [0.0] + [-np.inf] * end
         arcs: list[list[tuple[int, float, bytes]]] = [[] for _ in range(end + 1)]
@@ -90,8 +94,9 @@ class PieceLattice(dict):
             for start, score, ids in arcs[at]:
                 total = behind + score
                 heapq.heappush(open_paths, (-total - reach[start], start, next(order), total, (ids, path)))
-        self[word] = found
-        return found
+        loss = found[0][0] - found[1][0] if len(found) > 1 else np.inf
+        self[word] = result = (*found[0], loss, found)
+        return result
 
     def segment(self, text: str | None) -> list[Segmentation]:
         """The best segmentations of a whole text.
@@ -100,34 +105,32 @@ class PieceLattice(dict):
         only a word with a smaller loss, so ``best - 1`` words can differ.
         """
         words = list(map(self.__getitem__, WORD.findall(self.processor.normalize(text or ""))))
-        losses = [(w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1]
-        total = sum([w[0][0] for w in words])
+        if not words:
+            return [(0.0, b"")]
+        scores, ids, losses, found = zip(*words)
+        total = sum(scores)
         combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for _, i in heapq.nsmallest(self.best - 1, losses):
+        for _, i in heapq.nsmallest(self.best - 1, zip(losses, range(len(losses)))):
             changed = [
-                (loss + words[i][0][0] - other[0], swaps + ((i, k),) if k else swaps)
+                (loss + scores[i] - other[0], swaps + ((i, k),) if k else swaps)
                 for loss, swaps in combined
-                for k, other in enumerate(words[i])
+                for k, other in enumerate(found[i])
             ]
             combined = heapq.nsmallest(self.best, changed)
-        ids = [w[0][1] for w in words]
         results = []
         for loss, swaps in combined:
-            chosen = ids.copy() if swaps else ids
+            chosen = list(ids)
             for i, k in swaps:
-                chosen[i] = words[i][k][1]
+                chosen[i] = found[i][k][1]
             results.append((total - loss, b"".join(chosen)))
         return results
 
     def decode(self, ids: bytes) -> str:
         """The normalised text of piece ids, without the space that normalising puts first."""
-        numbers = np.frombuffer(ids, "<u4")
-        if not self.is_byte[numbers].any():
-            text = "".join(map(self.texts.__getitem__, numbers.tolist()))
-        else:
-            parts = (bytes([self.bytes_of[i]]) if i in self.bytes_of else self.texts[i].encode() for i in numbers.tolist())
-            text = b"".join(parts).decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1:]
+        # The two empty pieces at the end let itemgetter return a tuple for every text.
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        parts = itemgetter(*numbers, -1, -1)(self.spelled)
+        return b"".join(parts).decode("utf-8", "replace")[1:]
 
 
 _lattices: dict[tuple[bytes, int], PieceLattice] = {}
@@ -142,26 +145,32 @@ def shared_lattice(model: bytes, best: int) -> PieceLattice:
     return _lattices[key]
 
 
-def segment_texts(docs: DataFrame, vocabulary: str, best: int = 2) -> DataFrame:
+def segment_texts(docs: DataFrame, vocabulary: str, best: int = 2, decode: bool = False) -> DataFrame:
     """doc_id, rank (1 is best), score and ids (binary, 4 bytes each) of every text's ``best`` segmentations.
 
     Texts with fewer segmentations have fewer rows. Null and empty texts have
     one, without pieces and with score 0. Repeated rows are segmented each.
+    ``decode`` adds ``decoded``, as :func:`decode_pieces` does for stored ids.
     """
     with open(vocabulary, "rb") as file:
         model = file.read()
 
+    columns = ["doc_id", "rank", "score", "ids"] + ["decoded"] * decode
+
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lattice = shared_lattice(model, best)
-            rows = [
-                (doc_id, rank, score, ids)
-                for doc_id, text in zip(batch["doc_id"], batch["text"])
-                for rank, (score, ids) in enumerate(lattice.segment(text), 1)
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "rank", "score", "ids"])
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[start : start + ROWS_AT_ONCE]
+                rows = [
+                    (doc_id, rank, score, ids, lattice.decode(ids)) if decode else (doc_id, rank, score, ids)
+                    for doc_id, text in zip(part["doc_id"], part["text"])
+                    for rank, (score, ids) in enumerate(lattice.segment(text), 1)
+                ]
+                yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", "text").mapInPandas(segment, "doc_id long, rank int, score double, ids binary")
+    schema = "doc_id long, rank int, score double, ids binary" + ", decoded string" * decode
+    return docs.select("doc_id", "text").mapInPandas(segment, schema)
 
 
 def decode_pieces(segmented: DataFrame, vocabulary: str) -> DataFrame:
@@ -180,7 +189,7 @@ def decode_pieces(segmented: DataFrame, vocabulary: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The two best segmentations of every document, with a checksum of their ids and of the text they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(segment_texts(documents(spark, folder), vocabulary), vocabulary)
+    decoded = segment_texts(documents(spark, folder), vocabulary, decode=True)
     return decoded.select(
         "doc_id",
         "rank",

@@ -45,6 +45,7 @@ def test_round_trip_of_odd_texts(spark):
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(1, "", "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     decoded = decode_pieces(segment_texts(docs, MODEL, best=3), MODEL).collect()
+    assert sorted(segment_texts(docs, MODEL, best=3, decode=True).collect()) == sorted(decoded)
     assert {r.doc_id for r in decoded} == set(range(len(texts)))
     assert all(r.decoded == (texts[r.doc_id] or "") for r in decoded)
     assert sum(r.rank == 1 for r in decoded) == len(rows)
