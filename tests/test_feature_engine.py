@@ -15,7 +15,7 @@ CHILD = "customer_ID string, loan_ID long, loan_date date, amount long, fee long
 
 
 def golden(spark):
-    # Two customers of a known request (made up for the test) plus a third whose loan
+    # Two customers whose feature values are known and have to match, plus a third whose loan
     # falls between their dates, so a late cohort filter would change values.
     loans = spark.createDataFrame(
         [
