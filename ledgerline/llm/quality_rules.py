@@ -2,10 +2,10 @@ r"""Quality rules: per-document counts and cross-document line frequency.
 
 Base rules look at one document: too few words, or too many words inside
 8-word windows that the text repeats. Across documents, normalised lines are
-hashed and counted per source. A line is boilerplate if many documents of its
-source have it, mostly between different lines: copies of one document repeat
-its lines too, but between the same ones. A document is depleted, and rejected,
-if little of it is left without its boilerplate lines.
+hashed and counted per source. A line is boilerplate if many different documents
+of its source have it; copies of one document, equal but for case and white
+space, count once. A document is depleted, and rejected, if little of it is left
+without its boilerplate lines.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ CASE WHEN size(array_distinct(windows)) = size(windows) THEN 0L ELSE
     seen -> seen.total
   ) END
 """
+NORMAL_LINE = f"trim(regexp_replace(lower(l), '{ESCAPED_BREAKS}+', ' '))"
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
@@ -69,52 +70,49 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: hashes of the normalised line and of the two beside it."""
-    normal = F.expr(
-        f"filter(transform(split(lower(coalesce(text, '')), '\\n'), l -> trim(regexp_replace(l, '{ESCAPED_BREAKS}+', ' '))),"
-        " l -> l <> '')"
-    )
+    """One row per line with a word: hashes of the normalised line and of all lines of its document."""
+    normal = F.expr(f"filter(transform(split(coalesce(text, ''), '\\n'), l -> {NORMAL_LINE}), l -> l <> '')")
     lines = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), normal.alias("lines"))
-    numbered = lines.select("doc_id", "source", "text_hash", "lines", F.posexplode("lines").alias("at", "line"))
-    beside = F.get("lines", F.col("at") - 1), F.get("lines", F.col("at") + 1)
+    hashed = lines.withColumn("lines_hash", F.xxhash64("lines"))
+    numbered = hashed.select("doc_id", "source", "text_hash", "lines_hash", F.posexplode("lines").alias("at", "line"))
     return numbered.select(
         "doc_id",
         "source",
         "text_hash",
         "at",
         F.xxhash64("line").alias("line_hash"),
-        F.xxhash64(*beside).alias("beside"),
+        "lines_hash",
         F.size(F.split("line", " ")).alias("line_words"),
     )
 
 
-def boilerplate(lines: DataFrame, sources: DataFrame, share: float, least: int) -> DataFrame:
-    """source and line_hash of lines above the limit."""
-    documents_with = lines.groupBy("source", "line_hash", "beside", "doc_id").agg(F.lit(1).alias("n"))
+def boilerplate(docs: DataFrame, share: float = 0.01, least: int = 10) -> DataFrame:
+    """host (a source) and line_hash of lines that ``least`` and over ``share`` of the source's documents have."""
+    sources = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("n_host"))
     spread = (
-        documents_with.groupBy("source", "line_hash", "beside")
-        .agg(F.count("*").alias("n"))
+        hashed_lines(docs)
+        .groupBy("source", "line_hash", "lines_hash")
+        .agg(F.lit(1).alias("n"))
         .groupBy("source", "line_hash")
-        .agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_beside"))
-        .where((F.col("n_docs") >= least) & (5 * F.col("n_beside") >= 3 * F.col("n_docs")))
+        .agg(F.count("*").alias("n_docs"))
+        .where(F.col("n_docs") >= least)
     )
     limited = spread.join(sources, spread["source"].eqNullSafe(sources["host"]))
-    return limited.where(F.col("n_docs") > share * F.col("n_host")).select("source", "line_hash")
+    return limited.where(F.col("n_docs") > share * F.col("n_host")).select("host", "line_hash")
 
 
 def judge_quality(docs: DataFrame, share: float = 0.01, least: int = 10, left: float = 0.2) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text, source; other columns are ignored).
 
     A line is boilerplate from ``least`` documents on, if over ``share`` of its
-    source's documents have it. A document is depleted if under ``left`` of its
+    source's documents have it, copies counted once. A document is depleted if under ``left`` of its
     words are outside boilerplate lines. A null text has no words and fails the
     base rules; a null source is a source of its own; repeated rows get the same
     verdict.
     """
     counts = document_counts(docs)
     lines = hashed_lines(docs)
-    sources = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("n_host"))
-    common = boilerplate(lines, sources, share, least).withColumnRenamed("source", "host")
+    common = boilerplate(docs, share, least)
     same_line = lines["source"].eqNullSafe(common["host"]) & (lines["line_hash"] == common["line_hash"])
     removed = (
         lines.join(common, same_line, "left_semi")

@@ -52,6 +52,13 @@ def test_depleted_pages_go_but_copies_stay(spark):
     assert all(kept[i] for i in range(100, 250))
 
 
+def test_menu_in_fixed_order_is_boilerplate(spark):
+    menu = "\n".join(" ".join(f"menu{k}word{j}" for j in range(8)) for k in range(12))
+    rows = [(i, f"{menu}\n" + " ".join(f"own{i}word{j}" for j in range(10 if i % 2 else 90)), "shop", "") for i in range(60)]
+    found = {r.doc_id: (r.kept, r.boilerplate_words) for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: (i % 2 == 0, 96) for i in range(60)}
+
+
 def test_all_documents_and_empty_table(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     result = document_quality(spark, folder)
