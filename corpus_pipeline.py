@@ -3,14 +3,17 @@
 Each stage takes (spark, docs, tables_folder) and returns the documents it
 keeps, with the columns of ``documents``; the last returns packed pieces. Rows
 repeated under one doc_id pass the first two stages together, and one of them
-passes the third. An empty table stays empty.
+passes the third. Rows without a doc_id are told apart by their text, and are
+judged like others. An empty table stays empty.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.common import documents, materialise
 from ledgerline.llm.exact_copies import build_index, mark_copies
@@ -20,13 +23,19 @@ from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_rules import judge_quality
 
 
-def kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+# The doc_id, or else a number from the text, above usual ones.
+ROW_ID = "coalesce(doc_id, shiftrightunsigned(xxhash64(text), 1) | 4611686018427387904)"
+
+
+def kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    verdicts = judge(docs.withColumn("doc_id", F.expr(ROW_ID)))
+    passed = verdicts.where("kept").select(F.col("doc_id").alias("passed_id"))
+    return docs.join(passed, F.expr(ROW_ID) == F.col("passed_id"), "left_semi")
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return kept(docs, judge_quality(docs))
+    return kept(docs, judge_quality)
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +46,13 @@ def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of all documents with equal text."""
-    return kept(docs, mark_copies(docs, build_index(docs))).dropDuplicates(["doc_id"])
+    first = kept(docs, lambda rows: mark_copies(rows, build_index(rows)))
+    return first.withColumn("row_id", F.expr(ROW_ID)).dropDuplicates(["row_id"]).drop("row_id")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    return kept(docs, classify_near_copies(docs))
+    return kept(docs, classify_near_copies)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

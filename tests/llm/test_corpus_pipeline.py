@@ -19,3 +19,12 @@ def test_stages_keep_clean_documents_once(spark, data_dir):
     assert pieces.select("doc_id").distinct().count() == docs.count()
     empty = docs.limit(0)
     assert all(stage(spark, empty, data_dir).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_documents_without_a_number_stay(spark):
+    texts = [" ".join(f"text{i}word{j}" for j in range(60)) for i in range(3)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[1]), (8, texts[2]), (None, "too short")]
+    docs = spark.createDataFrame([(i, t, "en", "shop", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.quality, corpus_pipeline.exact_dedup, corpus_pipeline.near_dedup):
+        docs = stage(spark, docs, "").cache()
+    assert sorted(r.text for r in docs.collect()) == texts
