@@ -20,7 +20,7 @@ from ledgerline.llm.exact_copies import build_index, mark_copies
 from ledgerline.llm.language_codes import UNDETERMINED, fit_languages, identify
 from ledgerline.llm.near_copies import classify_near_copies
 from ledgerline.llm.packing import pack_documents
-from ledgerline.llm.quality_rules import judge_quality
+from ledgerline.llm.quality_rules import boilerplate, judge_quality, remove_boilerplate
 
 
 # The doc_id, or else a number from the text, above usual ones.
@@ -34,8 +34,10 @@ def kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return kept(docs, judge_quality)
+    """Drop documents that fail the quality rules, and the boilerplate lines of the others."""
+    common = materialise(boilerplate(docs), "boilerplate-lines")
+    rest = remove_boilerplate(kept(docs, lambda rows: judge_quality(rows, common=common)), common)
+    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -101,18 +101,35 @@ def boilerplate(docs: DataFrame, share: float = 0.01, least: int = 10) -> DataFr
     return limited.where(F.col("n_docs") > share * F.col("n_host")).select("host", "line_hash")
 
 
-def judge_quality(docs: DataFrame, share: float = 0.01, least: int = 10, left: float = 0.2) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, common: DataFrame) -> DataFrame:
+    """``docs`` with the lines of ``common`` taken out of their texts; all other lines stay as they are, in order."""
+    lines = hashed_lines(docs)
+    same_line = lines["source"].eqNullSafe(common["host"]) & (lines["line_hash"] == common["line_hash"])
+    removed = (
+        lines.join(common, same_line, "left_semi")
+        .groupBy(F.col("doc_id").alias("of_doc"), F.col("source").alias("of_source"), F.col("text_hash").alias("of_text"))
+        .agg(F.collect_set("line_hash").alias("removed_lines"))
+    )
+    same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & F.col("source").eqNullSafe(F.col("of_source"))
+    joined = docs.join(removed, same_row & (F.xxhash64("text") == F.col("of_text")), "left")
+    rest = F.expr(f"array_join(filter(split(text, '\\n'), l -> NOT array_contains(removed_lines, xxhash64({NORMAL_LINE}))), '\n')")
+    return joined.withColumn("text", F.when(F.isnull("removed_lines"), F.col("text")).otherwise(rest)).select(*docs.columns)
+
+
+def judge_quality(
+    docs: DataFrame, share: float = 0.01, least: int = 10, left: float = 0.2, common: DataFrame | None = None
+) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text, source; other columns are ignored).
 
     A line is boilerplate from ``least`` documents on, if over ``share`` of its
     source's documents have it, copies counted once. A document is depleted if under ``left`` of its
     words are outside boilerplate lines. A null text has no words and fails the
     base rules; a null source is a source of its own; repeated rows get the same
-    verdict.
+    verdict. ``common`` has the boilerplate lines if they are known already.
     """
     counts = document_counts(docs)
     lines = hashed_lines(docs)
-    common = boilerplate(docs, share, least)
+    common = boilerplate(docs, share, least) if common is None else common
     same_line = lines["source"].eqNullSafe(common["host"]) & (lines["line_hash"] == common["line_hash"])
     removed = (
         lines.join(common, same_line, "left_semi")

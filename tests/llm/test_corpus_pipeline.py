@@ -28,3 +28,11 @@ def test_documents_without_a_number_stay(spark):
     for stage in (corpus_pipeline.quality, corpus_pipeline.exact_dedup, corpus_pipeline.near_dedup):
         docs = stage(spark, docs, "").cache()
     assert sorted(r.text for r in docs.collect()) == texts
+
+
+def test_boilerplate_lines_are_removed(spark):
+    own = [[" ".join(f"own{i}line{k}word{j}" for j in range(30)) for k in range(2)] for i in range(30)]
+    rows = [(i, f"Home | Shop\n{a}\n\nAll  about us\n{b}", "en", None if i % 2 else "shop", 0) for i, (a, b) in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.quality(spark, docs, "").collect()}
+    assert found == {i: (f"{a}\n\n{b}", len(a) + len(b) + 2) for i, (a, b) in enumerate(own)}
