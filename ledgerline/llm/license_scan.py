@@ -54,8 +54,11 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     known licence; null and empty texts, and those of copyright lines alone,
     match none. Of known licences with one canonical text the first id counts.
     """
+    # What follows the terms tells how to apply the licence, and is often left out.
+    terms = F.regexp_extract("text", r"(?s)^.*\bEND OF TERMS AND CONDITIONS\b", 0)
     digests = (
-        known.select("license_id", canonical(F.col("text")).alias("words"))
+        known.union(known.select("license_id", terms))
+        .select("license_id", canonical(F.col("text")).alias("words"))
         .where("words <> ''")
         .groupBy(F.sha2("words", 256).alias("canonical_sha256"))
         .agg(F.min("license_id").alias("license_id"))

@@ -1,4 +1,9 @@
-"""Whole texts of short public software licences, by SPDX identifier, without their copyright lines."""
+"""Whole texts of public licences, by SPDX identifier: short ones without their copyright lines, long ones from files.
+
+GNU licences have their name and version alone, since one text serves "only" and "or later".
+"""
+
+from pathlib import Path
 
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -53,3 +58,4 @@ required.
 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
 3. This notice may not be removed or altered from any source distribution.""",
 }
+LICENSES |= {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))}

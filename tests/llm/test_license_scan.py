@@ -26,3 +26,12 @@ def test_every_known_text_is_distinct(spark):
     docs = known_licenses(spark).selectExpr("row_number() OVER (ORDER BY license_id) AS doc_id", "text", "license_id AS own")
     found = scan_licenses(docs, known_licenses(spark)).join(docs, "doc_id").collect()
     assert len(found) == len(LICENSES) and all(r.license_id == r.own for r in found)
+
+
+def test_long_licenses_with_and_without_their_appendix(spark):
+    apache, gpl, mpl = (LICENSES[name] for name in ("Apache-2.0", "GPL-3.0", "MPL-2.0"))
+    end = "END OF TERMS AND CONDITIONS"
+    texts = [apache, apache.split(end)[0] + end, gpl, gpl.split(end)[0] + end, mpl, mpl[:5000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in scan_licenses(docs, known_licenses(spark)).collect()}
+    assert found == dict(enumerate(["Apache-2.0", "Apache-2.0", "GPL-3.0", "GPL-3.0", "MPL-2.0", None]))
