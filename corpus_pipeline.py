@@ -28,7 +28,8 @@ ROW_ID = "coalesce(doc_id, shiftrightunsigned(xxhash64(text), 1) | 4611686018427
 
 
 def kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    verdicts = judge(docs.withColumn("doc_id", F.expr(ROW_ID)))
+    """Rows that ``judge`` keeps. Its verdicts are stored first: a filter on them would repeat their expressions."""
+    verdicts = materialise(judge(docs.withColumn("doc_id", F.expr(ROW_ID))).select("doc_id", "kept"), "verdicts")
     passed = verdicts.where("kept").select(F.col("doc_id").alias("passed_id"))
     return docs.join(passed, F.expr(ROW_ID) == F.col("passed_id"), "left_semi")
 
