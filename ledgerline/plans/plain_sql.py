@@ -716,3 +716,32 @@ SELECT request_id, doc_id, entry_pos, loan_pos, customer_ID, loan_date, amount,
 FROM pairs
 """
 )
+
+# Every loan with an outcome beside aggregates of the same customer's other lines received before its date.
+POINT_IN_TIME_TRAINING_SET = with_loans(
+    """,
+outcomes AS (
+  SELECT * FROM cust_loans WHERE loan_date IS NOT NULL AND loan_status IN (0, 1)
+),
+known AS (
+  SELECT o.loan_ID, count(k.loan_ID) AS known_loans, avg(k.loan_status::DOUBLE) AS default_ratio,
+    avg(CASE WHEN k.loan_ID IS NOT NULL THEN (k.term IS NOT DISTINCT FROM 'long')::INT END) AS long_ratio,
+    avg(k.amount::DOUBLE) AS mean_amount, max(k.loan_date) AS latest
+  FROM outcomes o LEFT JOIN cust_loans k
+    ON k.customer_ID = o.customer_ID AND k.loan_ID <> o.loan_ID AND k.received_at < o.loan_date::TIMESTAMP
+  GROUP BY o.loan_ID
+),
+income AS (
+  SELECT o.loan_ID, r.annual_income
+  FROM outcomes o JOIN income_reports r
+    ON r.customer_ID = o.customer_ID AND r.reported_at < o.loan_date::TIMESTAMP AND r.effective_date <= o.loan_date
+  QUALIFY row_number() OVER (
+    PARTITION BY o.loan_ID ORDER BY r.effective_date DESC, r.reported_at DESC, r.report_id DESC
+  ) = 1
+)
+SELECT source_file, line_no, customer_ID, loan_date, amount, fee, term, i.annual_income AS known_income, known_loans,
+  default_ratio, long_ratio, mean_amount, date_diff('day', latest, loan_date) AS days_since_last,
+  loan_status = 1 AS defaulted
+FROM outcomes JOIN known USING (loan_ID) LEFT JOIN income i USING (loan_ID)
+"""
+)

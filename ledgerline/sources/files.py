@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.ordered import exclusive_prefix
+from ledgerline.session import scratch_path
 from ledgerline.sources.tables import LOAN_DOCS, LOAN_TEXT
 
 _DOC_BODY = T.StructType([f for f in LOAN_DOCS.fields if f.name == "data"])
@@ -87,6 +88,17 @@ def write_parquet_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table and return the table as read back.
+
+    The table goes to ``path``, which must not exist yet, or else to a new
+    folder called after ``name`` below the shared checkpoint folder.
+    """
+    path = path or scratch_path(df.sparkSession, name)
+    write_parquet_new(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row, keeping null fields as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
