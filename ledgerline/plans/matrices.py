@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.features.dfs import FeatureDef, build_feature_matrix, definitions_frame, plan_features
 from ledgerline.features.primitives import Aggregation, Transform
+from ledgerline.features.screening import screen_features
 from ledgerline.functions.logical_types import CATEGORICAL, NUMERIC
 from ledgerline.operators.entities import split_customers
 from ledgerline.operators.loans import TYPED_SCHEMA
 from ledgerline.plans import common
+from ledgerline.sources.files import stored
 
 CHILD_COLUMNS = ["customer_ID", "loan_ID", "loan_date", "amount", "fee", "loan_status", "term"]
 LOAN_OVERRIDES = {"loan_status": CATEGORICAL}
@@ -74,6 +76,21 @@ def depth_two_numeric_transforms(spark: SparkSession, root: str) -> DataFrame:
     return feature_matrix(spark, root, transforms=["absolute", "percentile"], aggregations=None)[0]
 
 
+def feature_screening(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Which features of :func:`depth_two_numeric_transforms` are worth modelling, and why the others are not.
+
+    The matrix with only the kept features, the key and the modes is written to
+    ``path`` as a Parquet table.
+    """
+    matrix = stored(depth_two_numeric_transforms(spark, root), "feature-matrix")
+    exclude = [c for c in matrix.columns if c == "customer_ID" or c.startswith("MODE(")]
+    verdicts = screen_features(matrix, exclude)
+    dropped = {v.feature for v in verdicts if v.reason}
+    stored(matrix.select(*[F.col(f"`{c}`") for c in matrix.columns if c not in dropped]), "screened-matrix", path)
+    rows = [(v.feature, v.null_share, v.reason, v.twin, v.reason is None) for v in verdicts]
+    return spark.createDataFrame(rows, "feature string, null_share double, reason string, twin string, kept boolean")
+
+
 # Caller-supplied primitives, as a user of the library writes them.
 LOG_AMOUNT = Transform(
     "log_amount",

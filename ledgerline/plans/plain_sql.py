@@ -745,3 +745,39 @@ SELECT source_file, line_no, customer_ID, loan_date, amount, fee, term, i.annual
 FROM outcomes JOIN known USING (loan_ID) LEFT JOIN income i USING (loan_ID)
 """
 )
+
+# Bad cells of each whole document; a document without any is loaded.
+STRICT_DOCUMENT_LOAD = (
+    "WITH flat AS ("
+    + NESTED_LOAN_FLATTEN
+    + r"""),
+cells AS (
+  SELECT doc_id, name, nullif(trim(cell, ' ' || chr(9) || chr(10) || chr(13)), '') AS cell,
+    list_position(['loan_date', 'amount', 'fee', 'loan_status', 'annual_income'], name) AS nth
+  FROM flat UNPIVOT INCLUDE NULLS (cell FOR name IN (loan_date, amount, fee, loan_status, annual_income))
+),
+bad AS (
+  SELECT doc_id, name, nth, count(*) AS n FROM cells
+  WHERE cell IS NOT NULL AND CASE WHEN name = 'loan_date'
+    THEN NOT regexp_full_match(cell, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') OR try_strptime(cell, '%d/%m/%Y') IS NULL
+    ELSE NOT regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?') END
+  GROUP BY ALL
+),
+totals AS (SELECT doc_id, sum(n) AS bad_cells, list(name ORDER BY nth) AS bad_columns FROM bad GROUP BY doc_id),
+sizes AS (SELECT doc_id, count(*) AS loans FROM flat GROUP BY doc_id)
+SELECT doc_id, bad_cells IS NULL AS loaded, coalesce(loans, 0) AS loans, coalesce(bad_cells, 0)::BIGINT AS bad_cells,
+  coalesce(bad_columns, []) AS bad_columns
+FROM loan_docs LEFT JOIN sizes USING (doc_id) LEFT JOIN totals USING (doc_id)
+"""
+)
+
+# One row per file and customer, its lines in order as text records.
+NESTED_LOAN_EXPORT = with_loans(
+    """
+SELECT source_file, customer_ID, list({
+    'customer_ID': customer_ID, 'loan_date': strftime(loan_date, '%d/%m/%Y'), 'amount': amount::VARCHAR, 'fee': fee::VARCHAR,
+    'loan_status': loan_status::VARCHAR, 'term': term, 'annual_income': annual_income::VARCHAR
+  } ORDER BY line_no) AS loans
+FROM cust_loans GROUP BY source_file, customer_ID
+"""
+)
