@@ -159,15 +159,21 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: Column, name: str =
     return df.groupBy(*keys, value.alias(name)).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def entropy_from_counts(counts: DataFrame, keys: Sequence[str], value: str = "value", out: str = "entropy") -> DataFrame:
-    """Shannon entropy in nats over non-null values: ``ln n - sum(c ln c) / n``.
-
-    Null when a group has no non-null value.
-    """
-    c = F.when(F.col(value).isNotNull(), F.col("_n"))
+def entropy_of_counts(value: Column, rows: Column) -> Column:
+    """Shannon entropy in nats over one row per distinct value: ``ln n - sum(c ln c) / n``; null without values."""
+    c = F.when(value.isNotNull(), rows)
     n = F.sum(c).cast("double")
-    s = F.sum(c * F.log(c.cast("double")))
-    return counts.groupBy(*keys).agg(F.when(n > 0, F.log(n) - s / n).alias(out))
+    return F.when(n > 0, F.log(n) - F.sum(c * F.log(c.cast("double"))) / n)
+
+
+def mode_of_counts(value: Column, rows: Column) -> Column:
+    """Most frequent non-null value over one row per distinct value; ties go to the smallest."""
+    return F.min(F.when(value.isNotNull(), F.struct((-rows).alias("n"), value.alias("value"))))["value"]
+
+
+def entropy_from_counts(counts: DataFrame, keys: Sequence[str], value: str = "value", out: str = "entropy") -> DataFrame:
+    """Shannon entropy in nats over the non-null values of each group."""
+    return counts.groupBy(*keys).agg(entropy_of_counts(F.col(value), F.col("_n")).alias(out))
 
 
 def most_common_from_counts(

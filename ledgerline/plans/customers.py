@@ -17,6 +17,7 @@ from ledgerline.functions import calendar as C
 from ledgerline.operators.entities import roll_up
 from ledgerline.operators.profile import customer_profile as profile_of
 from ledgerline.plans import common
+from ledgerline.sources.files import stored
 from ledgerline.sources.tables import read_table
 
 # Fixed cutoff time of the time-to-cutoff reports (midnight UTC).
@@ -159,7 +160,7 @@ def amount_own_stat_counts(spark: SparkSession, root: str) -> DataFrame:
     below compare ``amount * n`` with the exact sum.
     """
     loans = common.typed_customer_loans(spark, root)
-    counts = A.value_counts(loans, ["customer_ID"], F.col("amount"), name="amount")
+    counts = stored(A.value_counts(loans, ["customer_ID"], F.col("amount"), name="amount"), "amount-counts")
     dated = counts.where(F.col("amount").isNotNull())
     a = F.col("amount").cast("decimal(38,0)")
     stats = dated.groupBy("customer_ID").agg(

@@ -230,6 +230,12 @@ def amount_percentile(spark: SparkSession, root: str) -> DataFrame:
     return percentile_rank(loans, "amount").select("loan_ID", "customer_ID", "percentile")
 
 
+def loan_date_percentile_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Percentile rank of each loan's amount within its customer, loans without a date included."""
+    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "amount")
+    return percentile_rank(loans, "amount", partition_by=["customer_ID"]).select("loan_ID", "customer_ID", "percentile")
+
+
 def rolling_amount_stats(spark: SparkSession, root: str, days: int = ROLLING_DAYS) -> DataFrame:
     """Trailing 30-day statistics of each customer's amounts at every loan."""
     loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")

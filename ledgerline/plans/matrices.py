@@ -12,7 +12,6 @@ from ledgerline.features.primitives import Aggregation, Transform
 from ledgerline.features.screening import screen_features
 from ledgerline.functions.logical_types import CATEGORICAL, NUMERIC
 from ledgerline.operators.entities import split_customers
-from ledgerline.operators.loans import TYPED_SCHEMA
 from ledgerline.plans import common
 from ledgerline.sources.files import stored
 
@@ -26,9 +25,10 @@ def loan_entities(spark: SparkSession, root: str, cutoff: dt.date | None = None)
     """(customers, loans) of the flat lines: parent attributes from each first line.
 
     With ``cutoff`` only loans dated on or before it count, also for which
-    customers there are and what income they have.
+    customers there are and what income they have. The typed and numbered loans
+    are stored first: every later step reads only the columns it needs of them.
     """
-    loans = common.customer_loans(spark, root)
+    loans = stored(common.customer_loans(spark, root).select(*CHILD_COLUMNS, "annual_income"), "customer-loans")
     if cutoff is not None:
         loans = loans.where(F.col("loan_date") <= F.lit(cutoff))
     customers, loans = split_customers(loans)
@@ -49,8 +49,8 @@ def feature_matrix(
 
 
 def feature_definitions(spark: SparkSession, root: str) -> DataFrame:
-    """Definitions of the default feature matrix, derived from the loan schema alone."""
-    loans = spark.createDataFrame([], TYPED_SCHEMA).withColumn("loan_ID", F.lit(0).cast("long"))
+    """Definitions of the default feature matrix, derived from the schema of the typed loans; no job runs."""
+    loans = common.typed_loans(spark, root).withColumn("loan_ID", F.lit(0).cast("long"))
     parents, child = loans.select("customer_ID", "annual_income"), loans.select(*CHILD_COLUMNS)
     plan = plan_features(child, parents, "customer_ID", "loan_ID", "loan_date", logical_overrides=LOAN_OVERRIDES)
     return definitions_frame(spark, plan.definitions())

@@ -588,6 +588,16 @@ SELECT c.loan_ID, c.customer_ID, r.percentile FROM cust_loans c LEFT JOIN r USIN
 """
 )
 
+LOAN_AMOUNT_PERCENTILE_PER_CUSTOMER = with_loans(
+    """
+, r AS (SELECT loan_ID, (rank() OVER (PARTITION BY customer_ID ORDER BY amount)
+            + (count(*) OVER (PARTITION BY customer_ID, amount) - 1) / 2.0)
+          / count(*) OVER (PARTITION BY customer_ID) AS percentile
+        FROM cust_loans WHERE amount IS NOT NULL)
+SELECT c.loan_ID, c.customer_ID, r.percentile FROM cust_loans c LEFT JOIN r USING (loan_ID)
+"""
+)
+
 ROLLING_AMOUNT_STATS = with_loans(
     """
 , o AS (SELECT c.loan_ID,

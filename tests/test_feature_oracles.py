@@ -44,6 +44,7 @@ CASES = [
     (L.cumulative_amount_global, R.CUMULATIVE_AMOUNT_GLOBAL, LOAN),
     (L.amount_change_per_customer, R.AMOUNT_CHANGE_PER_CUSTOMER, LOAN),
     (L.amount_percentile, R.AMOUNT_PERCENTILE, LOAN),
+    (L.loan_date_percentile_per_customer, R.LOAN_AMOUNT_PERCENTILE_PER_CUSTOMER, LOAN),
     (L.rolling_amount_stats, R.ROLLING_AMOUNT_STATS, LOAN),
 ]
 
