@@ -151,20 +151,15 @@ def violations(df: DataFrame) -> Column:
     return F.array_compact(F.array(*[F.when(broken[r], F.lit(r)) for r in RULES]))
 
 
-def loan_validation(lines: DataFrame) -> DataFrame:
-    """Distinct lines that break at least one rule, with the rules they break."""
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Typed distinct lines with the rules they break in ``violations``."""
     dedup = first_deliveries(lines)
-    checked = dedup.select(*LOAN_KEY, violations(dedup).alias("violations"))
-    return checked.where(F.size("violations") > 0)
+    return type_line_cells(dedup.withColumn("violations", violations(dedup))).select(*TYPED_COLUMNS, "violations")
 
 
-def split_by_validity(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed distinct lines split into (clean, quarantine-with-violations)."""
-    dedup = first_deliveries(lines)
-    checked = type_line_cells(dedup.withColumn("violations", violations(dedup)))
-    clean = checked.where(F.size("violations") == 0).select(*TYPED_COLUMNS)
-    quarantine = checked.where(F.size("violations") > 0).select(*TYPED_COLUMNS, "violations")
-    return clean, quarantine
+def split_by_validity(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`checked_lines` split into clean lines and lines to quarantine, with their violations."""
+    return checked.where(F.size("violations") == 0).drop("violations"), checked.where(F.size("violations") > 0)
 
 
 # ---------------------------------------------------------------- documents

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions import aggregates as A
 from ledgerline.functions import calendar as C
 from ledgerline.operators.entities import roll_up
+from ledgerline.operators.loans import loan_typing
 from ledgerline.operators.profile import customer_profile as profile_of
 from ledgerline.plans import common
-from ledgerline.sources.files import stored
+from ledgerline.sources.files import read_loan_csv, stored
 from ledgerline.sources.tables import read_table
 
 # Fixed cutoff time of the time-to-cutoff reports (midnight UTC).
@@ -26,9 +27,18 @@ REPORT_CUTOFF = dt.datetime(2026, 1, 1)
 BAND_LOW, BAND_HIGH = 500, 2000
 
 
-def customer_profile(spark: SparkSession, root: str) -> DataFrame:
-    """The batch job's 13-column profile of every customer of the flat lines."""
-    return profile_of(common.typed_customer_loans(spark, root), F.struct("received_at", "source_file", "line_no"))
+def customer_profile(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The batch job's 13-column profile of every customer of the flat lines, written to ``path``."""
+    return write_profile(common.typed_customer_loans(spark, root), path)
+
+
+def profile_of_files(spark: SparkSession, files: str, path: str) -> DataFrame:
+    """The whole batch job: read day-first CSV loan files, profile their customers, write the result to ``path``."""
+    return write_profile(loan_typing(read_loan_csv(spark, files)), path)
+
+
+def write_profile(loans: DataFrame, path: str | None) -> DataFrame:
+    return stored(profile_of(loans, F.struct("received_at", "source_file", "line_no")), "customer-profile", path)
 
 
 def customer_profile_nested(spark: SparkSession, root: str) -> DataFrame:

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from ledgerline.operators.entities import split_customers
 from ledgerline.operators.income import MASTER_COLUMNS, income_as_of, initial_state, merge_reports
 from ledgerline.plans import common
+from ledgerline.sources.files import stored
 from ledgerline.sources.tables import read_table
 
 
-def income_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The customer master with each customer's latest effective reported income."""
-    state = merge_reports(
-        initial_state(read_table(spark, root, "borrowers")), read_table(spark, root, "income_reports")
-    )
-    return state.select(*MASTER_COLUMNS)
+def income_merge(spark: SparkSession, root: str, path: str | None = None, master: str | None = None) -> DataFrame:
+    """The customer master with each customer's latest effective reported income.
+
+    Reports are merged into the master table at ``master``, as written by an
+    earlier run, or else into the borrowers. The new version goes to ``path``.
+    Merging the same reports again changes nothing.
+    """
+    state = spark.read.parquet(master) if master else initial_state(read_table(spark, root, "borrowers"))
+    merged = merge_reports(state, read_table(spark, root, "income_reports"))
+    return stored(merged, "customer-master", path).select(*MASTER_COLUMNS)
 
 
 def income_as_of_loan(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgerline.features.screening import screen_features
 from ledgerline.functions.logical_types import CATEGORICAL, NUMERIC
 from ledgerline.operators.entities import split_customers
 from ledgerline.plans import common
+from ledgerline.session import scratch_path
 from ledgerline.sources.files import stored
 
 CHILD_COLUMNS = ["customer_ID", "loan_ID", "loan_date", "amount", "fee", "loan_status", "term"]
@@ -130,19 +131,20 @@ def risk_labels(spark: SparkSession, root: str, start: dt.date) -> DataFrame:
     return loans.groupBy("customer_ID").agg(F.max(F.col("loan_status").cast("double")).alias("label"))
 
 
-def default_risk_scores(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def default_risk_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Score each labelled customer's risk of defaulting from 2024 on.
 
     Features are the default matrix over loans up to 2023-12-31; numeric
     features are standardised and categorical modes one-hot encoded, and a
     logistic regression (Spark ML, distributed) is trained on a
-    deterministic 70% of the labelled customers. The model is saved to
-    ``model_path`` (a new folder below the shared checkpoint folder when
-    not given).
+    deterministic 70% of the labelled customers. The model and the scores are
+    saved as ``model`` and ``scores`` in the new folder ``path`` (one below the
+    shared checkpoint folder when not given).
     """
     from ledgerline.features.model import train_and_score
 
     matrix, defs = feature_matrix(spark, root, cutoff=RISK_CUTOFF)
     labels = risk_labels(spark, root, RISK_CUTOFF + dt.timedelta(days=1))
-    data = matrix.join(labels, "customer_ID", "inner")
-    return train_and_score(spark, data, defs, model_path)
+    data = stored(matrix.join(labels, "customer_ID", "inner"), "labelled-matrix")
+    path = path or scratch_path(spark, "default-risk")
+    return stored(train_and_score(spark, data, defs, f"{path}/model"), "scores", f"{path}/scores")

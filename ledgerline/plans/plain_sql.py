@@ -756,6 +756,29 @@ FROM outcomes JOIN known USING (loan_ID) LEFT JOIN income i USING (loan_ID)
 """
 )
 
+_NUMBERS = ["amount", "fee", "known_income", "known_loans", "default_ratio", "long_ratio", "mean_amount", "days_since_last"]
+
+# The training set with gaps filled, words as indicators and numbers scaled by the loans before 2024.
+ENCODED_TRAINING_MATRIX = (
+    "WITH training_set AS ("
+    + POINT_IN_TIME_TRAINING_SET
+    + "), old AS (SELECT * FROM training_set WHERE loan_date < DATE '2024-01-01'), fills AS (SELECT "
+    + ", ".join(f"coalesce(median({c}::DOUBLE), 0) AS {c}" for c in _NUMBERS)
+    + " FROM old), scales AS (SELECT "
+    + ", ".join(
+        f"avg(coalesce(old.{c}::DOUBLE, fills.{c})) AS {c}_mean, stddev_pop(coalesce(old.{c}::DOUBLE, fills.{c})) AS {c}_dev"
+        for c in _NUMBERS
+    )
+    + " FROM old, fills) SELECT source_file, line_no, loan_date < DATE '2024-01-01' AS training, "
+    + ", ".join(f"coalesce((coalesce(t.{c}::DOUBLE, fills.{c}) - {c}_mean) / nullif({c}_dev, 0), 0) AS {c}" for c in _NUMBERS)
+    + ", "
+    + ", ".join(f"(t.{c} IS NULL)::INT AS {c}_missing" for c in _NUMBERS if c != "known_loans")
+    + """, (term IS NOT DISTINCT FROM 'long')::INT AS term_long, (term IS NOT DISTINCT FROM 'short')::INT AS term_short,
+  defaulted::INT AS defaulted
+FROM training_set t, fills, scales
+"""
+)
+
 # Bad cells of each whole document; a document without any is loaded.
 STRICT_DOCUMENT_LOAD = (
     "WITH flat AS ("
