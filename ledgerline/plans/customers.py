@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import aggregates as A
@@ -29,16 +29,17 @@ BAND_LOW, BAND_HIGH = 500, 2000
 
 def customer_profile(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The batch job's 13-column profile of every customer of the flat lines, written to ``path``."""
-    return write_profile(common.typed_customer_loans(spark, root), path)
+    return stored(profiled_customers(common.typed_customer_loans(spark, root)), "customer-profile", path)
 
 
 def profile_of_files(spark: SparkSession, files: str, path: str) -> DataFrame:
     """The whole batch job: read day-first CSV loan files, profile their customers, write the result to ``path``."""
-    return write_profile(loan_typing(read_loan_csv(spark, files)), path)
+    return stored(profiled_customers(loan_typing(read_loan_csv(spark, files))), "customer-profile", path)
 
 
-def write_profile(loans: DataFrame, path: str | None) -> DataFrame:
-    return stored(profile_of(loans, F.struct("received_at", "source_file", "line_no")), "customer-profile", path)
+def profiled_customers(loans: DataFrame) -> DataFrame:
+    """The profile of typed flat lines, with the income of each customer's first line to arrive."""
+    return profile_of(loans, F.struct("received_at", "source_file", "line_no"))
 
 
 def customer_profile_nested(spark: SparkSession, root: str) -> DataFrame:
@@ -164,40 +165,30 @@ def amount_band_counts(spark: SparkSession, root: str, low: int = BAND_LOW, high
 def amount_own_stat_counts(spark: SparkSession, root: str) -> DataFrame:
     """Loans relative to the customer's own amount mean and population deviation.
 
-    Rows are first reduced to counts per (customer, amount), which bounds a
-    hot customer by its distinct amounts; the statistics are computed from
-    those counts and joined back to them, never to the raw rows. Above and
-    below compare ``amount * n`` with the exact sum.
+    Rows are first reduced to counts per (customer, amount), which bounds a hot
+    customer by its distinct amounts; the statistics are sums over those counts,
+    so the loans are read once. Above and below compare ``amount * n`` with the
+    exact sum.
     """
     loans = common.typed_customer_loans(spark, root)
-    counts = stored(A.value_counts(loans, ["customer_ID"], F.col("amount"), name="amount"), "amount-counts")
-    dated = counts.where(F.col("amount").isNotNull())
-    a = F.col("amount").cast("decimal(38,0)")
-    stats = dated.groupBy("customer_ID").agg(
-        F.sum("_n").alias("_cnt"),
-        F.sum(a * F.col("_n")).alias("_s"),
-        F.sum(a * a * F.col("_n")).alias("_q"),
+    counts = A.value_counts(loans, ["customer_ID"], F.col("amount").cast("decimal(38,0)"), name="amount")
+    rows, a = F.when(F.col("amount").isNotNull(), F.col("_n")), F.col("amount")
+    own = Window.partitionBy("customer_ID")
+    sums = counts.select(
+        "*", F.sum(rows).over(own).alias("n"), F.sum(a * rows).over(own).alias("s"), F.sum(a * a * rows).over(own).alias("q")
     )
-    n = F.col("_cnt").cast("decimal(38,0)")
-    var = (n * F.col("_q") - F.col("_s") * F.col("_s")).cast("double") / (F.col("_cnt").cast("double") ** 2)
-    stats = stats.withColumn("_m", F.col("_s").cast("double") / F.col("_cnt").cast("double")).withColumn(
-        "_sd", F.sqrt(F.greatest(var, F.lit(0.0)))
-    )
-    j = dated.join(stats, "customer_ID", "inner")
-    scaled = F.col("amount").cast("decimal(38,0)") * F.col("_cnt").cast("decimal(38,0)")
-    dev = F.abs(F.col("amount").cast("double") - F.col("_m"))
-    inside = dev <= F.col("_sd")
-    flags = j.groupBy("customer_ID").agg(
-        F.sum(F.when(scaled > F.col("_s"), F.col("_n")).otherwise(0)).alias("above_mean"),
-        F.sum(F.when(scaled < F.col("_s"), F.col("_n")).otherwise(0)).alias("below_mean"),
-        F.sum(F.when(inside, F.col("_n")).otherwise(0)).alias("inside_1std"),
-        F.sum(F.when(~inside, F.col("_n")).otherwise(0)).alias("outside_1std"),
-    )
-    everyone = counts.select("customer_ID").distinct()
-    out = everyone.join(flags, "customer_ID", "left")
-    return out.select(
-        "customer_ID", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                         for c in ("above_mean", "below_mean", "inside_1std", "outside_1std")]
+    n, s, q = F.col("n").cast("decimal(38,0)"), F.col("s"), F.col("q")
+    deviation = F.sqrt(F.greatest((n * q - s * s).cast("double"), F.lit(0.0))) / F.col("n")
+    inside = F.abs(a.cast("double") - s.cast("double") / F.col("n")) <= deviation
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    return sums.groupBy("customer_ID").agg(
+        count(a * n > s).alias("above_mean"),
+        count(a * n < s).alias("below_mean"),
+        count(inside).alias("inside_1std"),
+        count(~inside).alias("outside_1std"),
     )
 
 

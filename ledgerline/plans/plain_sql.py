@@ -779,6 +779,73 @@ FROM training_set t, fills, scales
 """
 )
 
+# The income in effect on every effective date, without dates that repeat it.
+INCOME_HISTORY = """
+WITH daily AS (
+  SELECT DISTINCT customer_ID, effective_date AS valid_from,
+    first_value(annual_income) OVER (
+      PARTITION BY customer_ID, effective_date ORDER BY reported_at DESC, report_id DESC
+    ) AS annual_income
+  FROM income_reports
+),
+marked AS (
+  SELECT *, lag(valid_from) OVER w IS NULL OR annual_income IS DISTINCT FROM lag(annual_income) OVER w AS starts
+  FROM daily WINDOW w AS (PARTITION BY customer_ID ORDER BY valid_from)
+)
+SELECT customer_ID, valid_from,
+  lead(valid_from) OVER (PARTITION BY customer_ID ORDER BY valid_from) - 1 AS valid_to, annual_income
+FROM marked WHERE starts
+"""
+
+# The customer profile over the lines received up to the end of each month.
+MONTHLY_PROFILE_HISTORY = with_loans(
+    """,
+months AS (
+  SELECT unnest(generate_series(min(date_trunc('month', received_at)), max(date_trunc('month', received_at)), INTERVAL 1 MONTH))::DATE AS month
+  FROM cust_loans
+)
+SELECT month, customer_ID, arg_min_null(annual_income, loan_ID) AS annual_income, count(loan_date) AS count,
+  min(loan_date) AS min_date, max(loan_date) AS max_date, avg(loan_status::DOUBLE) AS default_ratio,
+  avg(CASE WHEN term = 'long' THEN 1.0 ELSE 0.0 END) AS long_ratio,
+  min(fee) AS min_fee, max(fee) AS max_fee, CAST(round(sum(fee) / count(fee), 4) AS DECIMAL(14,4)) AS mean_fee,
+  min(amount) AS min_amount, max(amount) AS max_amount, CAST(round(sum(amount) / count(amount), 4) AS DECIMAL(14,4)) AS mean_amount
+FROM months JOIN cust_loans ON received_at < month + INTERVAL 1 MONTH
+GROUP BY month, customer_ID
+"""
+)
+
+_DRIFTING = [
+    "annual_income", "count", "default_ratio", "long_ratio", "min_fee", "max_fee", "mean_fee", "min_amount", "max_amount", "mean_amount",
+]
+# Stability index of each profile feature against December 2023, over the nulls and ten ranges of equal size.
+FEATURE_DRIFT_REPORT = (
+    "WITH history AS ("
+    + MONTHLY_PROFILE_HISTORY
+    + "), cells AS ("
+    + " UNION ALL ".join(f"SELECT month, '{c}' AS feature, {c}::DOUBLE AS v FROM history WHERE month >= DATE '2023-12-01'" for c in _DRIFTING)
+    + """),
+cuts AS (
+  SELECT feature, quantile_disc(v, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS cuts
+  FROM cells WHERE month = DATE '2023-12-01' AND v IS NOT NULL GROUP BY feature
+),
+binned AS (
+  SELECT month, feature, CASE WHEN v IS NULL THEN 0 ELSE 1 + len(list_filter(cuts, lambda c: c < v)) END AS bin
+  FROM cells LEFT JOIN cuts USING (feature)
+),
+shares AS (
+  SELECT month, feature, b, count(*) FILTER (bin = b) / count(*) AS share
+  FROM binned, range(11) AS r(b) GROUP BY month, feature, b
+)
+SELECT m.month, m.feature,
+  CASE WHEN any_value(c.cuts) IS NOT NULL THEN sum((greatest(m.share, 0.0001) - greatest(o.share, 0.0001))
+    * ln(greatest(m.share, 0.0001) / greatest(o.share, 0.0001))) END AS psi,
+  max(m.share) FILTER (m.b = 0) AS null_share
+FROM shares m JOIN shares o ON o.feature = m.feature AND o.b = m.b AND o.month = DATE '2023-12-01'
+LEFT JOIN cuts c ON c.feature = m.feature
+WHERE m.month > DATE '2023-12-01' GROUP BY m.month, m.feature
+"""
+)
+
 # Bad cells of each whole document; a document without any is loaded.
 STRICT_DOCUMENT_LOAD = (
     "WITH flat AS ("

@@ -69,6 +69,11 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return a == b
 
 
+def _plain_date(v):
+    """A time at midnight as its date: DuckDB returns both alike."""
+    return v.date() if isinstance(v, dt.datetime) and v.time() == dt.time(0) else v
+
+
 def assert_same(spark_df, root: str, sql: str, key: list[str], rel: float = 1e-9, abs_: float = 1e-9) -> int:
     """Assert the Spark DataFrame equals the DuckDB statement row for row, by key."""
     left = [{k: _norm(v) for k, v in r.asDict().items()} for r in spark_df.collect()]
@@ -76,8 +81,8 @@ def assert_same(spark_df, root: str, sql: str, key: list[str], rel: float = 1e-9
     right = [{k: _norm(v) for k, v in rec.items()} for rec in right_df.to_dict("records")]
     cols = spark_df.columns
     assert list(right_df.columns) == cols, (list(right_df.columns), cols)
-    lk = {tuple(r[k] for k in key): r for r in left}
-    rk = {tuple(r[k] for k in key): r for r in right}
+    lk = {tuple(_plain_date(r[k]) for k in key): r for r in left}
+    rk = {tuple(_plain_date(r[k]) for k in key): r for r in right}
     assert len(lk) == len(left), "duplicate keys in the Spark result"
     assert set(lk) == set(rk), (
         f"key sets differ: only spark {list(set(lk) - set(rk))[:5]}, only sql {list(set(rk) - set(lk))[:5]}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.features.dfs import build_feature_matrix
 from ledgerline.functions import aggregates as A
 from ledgerline.operators.ordered import seconds_since_previous
-from ledgerline.plans import customers, matrices
+from ledgerline.plans import common, customers, matrices
 from ledgerline.sources import read_loan_json
 
 
@@ -72,7 +72,7 @@ def test_each_json_line_is_a_document(spark, scratch):
 def test_reports_without_loan_numbers_plan_without_jobs(spark, data_dir):
     spark.sparkContext.setJobGroup("planning", "build queries only")
     for query in (
-        customers.customer_profile,
+        lambda *tables: customers.profiled_customers(common.typed_customer_loans(*tables)),
         customers.customer_spread_stats,
         customers.month_end_rollups,
         customers.top_loan_months,
