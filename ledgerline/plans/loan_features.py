@@ -20,6 +20,7 @@ from ledgerline.operators.ordered import seconds_since_previous
 from ledgerline.operators.running import percentile_rank, previous_row, running_stats, trailing_day_stats
 from ledgerline.plans import common
 from ledgerline.plans.customers import REPORT_CUTOFF, orders_as_loans
+from ledgerline.sources.files import stored
 from ledgerline.sources.tables import read_table
 
 # Country of the holiday calendar used by the holiday reports.
@@ -186,9 +187,14 @@ def loan_comparisons(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stored_loans(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of the numbered customer loans, stored once: ordered statistics read them several times."""
+    return stored(common.customer_loans(spark, root).select(*columns), "numbered-loans")
+
+
 def cumulative_amount_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Running count, sum, mean, min and max of each customer's amounts in time order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = stored_loans(spark, root, "loan_ID", "customer_ID", "loan_date", "amount")
     out = running_stats(loans, "amount", "loan_date", "loan_ID", ["customer_ID"])
     return out.select(
         "loan_ID",
@@ -203,14 +209,14 @@ def cumulative_amount_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_amount_global(spark: SparkSession, root: str) -> DataFrame:
     """Running count and sum of amounts across all loans in time order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = stored_loans(spark, root, "loan_ID", "customer_ID", "loan_date", "amount")
     out = running_stats(loans, "amount", "loan_date", "loan_ID")
     return out.select("loan_ID", "customer_ID", "cum_count", F.col("cum_sum").cast("decimal(20,0)").alias("cum_sum"))
 
 
 def amount_change_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Change from the same customer's previous loan in time order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = stored_loans(spark, root, "loan_ID", "customer_ID", "loan_date", "amount")
     out = previous_row(loans, ["amount"], "loan_date", "loan_ID", ["customer_ID"])
     diff = F.col("amount") - F.col("prev_amount")
     days = F.datediff("loan_date", "prev_loan_date")
@@ -226,19 +232,19 @@ def amount_change_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Percentile rank of each loan's amount among all loans."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "amount")
+    loans = stored_loans(spark, root, "loan_ID", "customer_ID", "amount")
     return percentile_rank(loans, "amount").select("loan_ID", "customer_ID", "percentile")
 
 
 def loan_date_percentile_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Percentile rank of each loan's amount within its customer, loans without a date included."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "amount")
+    loans = stored_loans(spark, root, "loan_ID", "customer_ID", "amount")
     return percentile_rank(loans, "amount", partition_by=["customer_ID"]).select("loan_ID", "customer_ID", "percentile")
 
 
 def rolling_amount_stats(spark: SparkSession, root: str, days: int = ROLLING_DAYS) -> DataFrame:
     """Trailing 30-day statistics of each customer's amounts at every loan."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date", "amount")
+    loans = stored_loans(spark, root, "loan_ID", "customer_ID", "loan_date", "amount")
     out = trailing_day_stats(loans, "amount", "loan_date", ["customer_ID"], days)
     return out.select(
         "loan_ID",

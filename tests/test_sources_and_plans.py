@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ledgerline.plans import customers, ingest, loan_features
+from ledgerline.plans import customers, ingest, loan_features, matrices
 from ledgerline.sources import read_loan_csv, to_json_records, write_json_records, write_parquet_new
 
 
@@ -56,3 +56,20 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     df = customers.customer_profile(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loan_features.cumulative_amount_per_customer,
+        loan_features.amount_change_per_customer,
+        loan_features.amount_percentile,
+        loan_features.rolling_amount_stats,
+        customers.amount_own_stat_counts,
+        matrices.default_feature_matrix,
+    ],
+)
+def test_loan_lines_are_scanned_once(spark, data_dir, query):
+    """Stored loans take the place of the landed lines in all later steps."""
+    plan = query(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [source_file") <= 1, plan
