@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import WORD_BREAKS, documents, fold
+from ledgerline.llm.common import WORD_BREAKS, documents, fold, materialise
 
 EDGES = " \t\n\v\f\r.,;:!?\"'()[]{}<>#*$%&|-_/"
 BREAKS = re.compile(WORD_BREAKS)
@@ -94,14 +94,18 @@ def logistic(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
-    """Intercept and slope by Newton's method with a small ridge, and their mean log loss."""
+    """Intercept and slope by Newton's method with a small ridge, and their mean log loss.
+
+    Both labels weigh the same: how many texts of each were sampled says nothing about a document.
+    """
     design, weights = np.stack([np.ones_like(x), x], axis=1), np.zeros(2)
+    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) * len(y)
     for _ in range(steps):
         p = logistic(x, weights)
-        curve = design.T @ (design * (p * (1 - p))[:, None]) + 0.01 * np.eye(2)
-        weights = weights + np.clip(np.linalg.solve(curve, design.T @ (y - p) - 0.01 * weights), -3, 3)
+        curve = design.T @ (design * (share * p * (1 - p))[:, None]) + 0.01 * np.eye(2)
+        weights = weights + np.clip(np.linalg.solve(curve, design.T @ (share * (y - p)) - 0.01 * weights), -3, 3)
     p = np.clip(logistic(x, weights), 1e-9, 1 - 1e-9)
-    return weights, float(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
+    return weights, float(-np.mean(share * (y * np.log(p) + (1 - y) * np.log(1 - p))))
 
 
 def joined(words: list[str]) -> bytes:
@@ -109,19 +113,34 @@ def joined(words: list[str]) -> bytes:
     return "".join(f" {w} " for w in reversed(words)).encode("utf-8", "replace")
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 3000, least_share: float = 0.005) -> ToxicityModel:
-    """Learn from at most ``per_label`` different texts of each value of ``toxic``.
+def lowest_hashes(hashed: DataFrame, per_label: int) -> list[int]:
+    """doc_id of at most ``per_label`` texts of each label, those with the lowest hashes.
+
+    Each of many groups first names its own lowest, so that no task orders all texts of a label.
+    """
+    groups = hashed.withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(1024)))
+    by_part = Window.partitionBy("toxic", "part").orderBy("hash")
+    ahead = groups.withColumn("nth", F.row_number().over(by_part)).where(F.col("nth") <= per_label)
+    chosen = ahead.withColumn("nth", F.row_number().over(Window.partitionBy("toxic").orderBy("hash")))
+    return [r.doc_id for r in chosen.where(F.col("nth") <= per_label).select("doc_id").collect()]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, least_share: float = 0.005) -> ToxicityModel:
+    """Learn from at most ``per_label`` different texts of each value of ``toxic`` in ``labels``.
 
-    The sample is spread by a hash of the text. A word marks toxic text if at
+    The sample is spread by a hash of the text. Only hashes meet the labels;
+    texts are read for the sample alone. A word marks toxic text if at
     least ``least_share`` of the toxic texts have it, three or more, and it is
     20 times as frequent there as in ordinary ones. Without texts of both
     kinds, or without marking words, every score is 0.
     """
-    usable = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
-    distinct = usable.groupBy("toxic", F.xxhash64("text").alias("hash")).agg(F.min("doc_id").alias("doc_id"))
-    chosen = distinct.withColumn("nth", F.row_number().over(Window.partitionBy("toxic").orderBy("hash")))
-    ids = [r.doc_id for r in chosen.where(F.col("nth") <= per_label).select("doc_id").collect()]
-    sample = usable.where(F.col("doc_id").isin(ids))
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    hashes = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("hash"))
+    distinct = hashes.join(known, "doc_id").groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"))
+    ids = lowest_hashes(distinct, per_label)
+    chosen = known.where(F.col("doc_id").isin(ids)).distinct()
+    texts = docs.where(F.col("text").isNotNull() & F.col("doc_id").isin(ids)).select("doc_id", "text")
+    sample = materialise(texts.join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     texts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(texts) < 2:
         return ToxicityModel()
@@ -132,7 +151,7 @@ def fit_toxicity(labelled: DataFrame, per_label: int = 3000, least_share: float
             yield pd.DataFrame(rows, columns=["word", "toxic"])
 
     counts = (
-        sample.mapInPandas(distinct_words, "word string, toxic long")
+        sample.mapInPandas(distinct_words, "word string, toxic int")
         .groupBy("word")
         .agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
     )
@@ -157,7 +176,7 @@ def fit_toxicity(labelled: DataFrame, per_label: int = 3000, least_share: float
                 rows.append([int(((b <= longest) & (a - b >= saving)).sum()) for longest, saving in limits])
             yield pd.DataFrame({"toxic": batch["toxic"], "counts": rows})
 
-    rows = sorted(map(tuple, sample.mapInPandas(count_windows, "toxic long, counts array<long>").collect()))
+    rows = sorted(map(tuple, sample.mapInPandas(count_windows, "toxic int, counts array<long>").collect()))
     y, x = np.array([t for t, _ in rows], float), np.log1p(np.array([c for _, c in rows], float))
     fits = [fit_logistic(x[:, k], y) for k in range(len(limits))]
     best = min(range(len(limits)), key=lambda k: fits[k][1])
@@ -181,5 +200,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four of five folds."""
     docs = documents(spark, folder).select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = fit_toxicity(docs.where(~F.col("held_out")), labels)
     return score_toxicity(docs, model).drop("text")

@@ -42,7 +42,7 @@ def test_toxicity_of_odd_rows(spark):
     rows = [(i, f"mild{i} words" if i % 2 else f"vile{i} nasty words", i % 2 ^ 1) for i in range(40)]
     labelled = spark.createDataFrame([*rows, (41, None, 1), (42, "", 0), (43, "x", None)], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([*ODD, (5, "so nasty", "en")], "doc_id long, text string, lang string")
-    found = sorted((r.doc_id, r.predicted) for r in score_toxicity(docs, fit_toxicity(labelled)).collect())
+    found = sorted((r.doc_id, r.predicted) for r in score_toxicity(docs, fit_toxicity(labelled, labelled)).collect())
     assert found == [(1, 0), (2, 0), (3, 0), (4, 0), (4, 0), (5, 1)]
-    unfitted = score_toxicity(docs, fit_toxicity(labelled.where("toxic = 0"))).collect()
+    unfitted = score_toxicity(docs, fit_toxicity(labelled, labelled.where("toxic = 0"))).collect()
     assert all(r.score == 0 for r in unfitted)
