@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_copies import build_index, directory, mark_copies
 
@@ -27,8 +29,20 @@ def test_groups_equal_plain_python(spark, key_bits):
     }
     index = build_index(docs, capacity=16, key_bits=key_bits)
     assert {tuple(r) for r in mark_copies(docs, index).collect()} == expected
-    assert index.count() == len(groups)
-    assert (index.agg({"chain": "max"}).first()[0] > 1) == (key_bits == 1)
+    lengths = [r.n for r in index.chains.selectExpr("size(chain) AS n").collect()]
+    assert sum(lengths) == len(groups)
+    assert (max(lengths) > 1) == (key_bits == 1)
+
+
+def test_documents_are_found_through_directory_and_chain(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 90}") for i in range(100)], "doc_id long, text string")
+    index = build_index(docs, capacity=8)
+    assert index.directory.select("depth", "bucket").distinct().count() > 1
+    lost = index.directory.orderBy("prefix").first().prefix
+    without_prefix = replace(index, directory=index.directory.where(f"prefix <> {lost}"))
+    assert 0 < mark_copies(docs, without_prefix).count() < 100
+    other_texts = F.transform("chain", lambda entry: entry.withField("text_sha256", F.lit("other")))
+    assert mark_copies(docs, replace(index, chains=index.chains.withColumn("chain", other_texts))).count() == 0
 
 
 def test_buckets_split_until_they_fit(spark):
@@ -41,6 +55,13 @@ def test_buckets_split_until_they_fit(spark):
     assert sizes.agg({"count": "sum"}).first()[0] == 4000
 
 
+def test_uneven_keys_split_further(spark):
+    entries = spark.range(1000).selectExpr("id AS key")  # all in the lowest part of 30 bits
+    buckets, bits = directory(entries, capacity=100, key_bits=30)
+    sizes = entries.selectExpr(f"shiftright(key, {30 - bits}) AS prefix").join(buckets, "prefix").groupBy("depth", "bucket").count()
+    assert bits > 20 and sizes.agg({"count": "max"}).first()[0] <= 100
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert mark_copies(docs, build_index(docs)).count() == 0
