@@ -25,6 +25,22 @@ def test_csv_lines_keep_text_and_line_numbers(spark, scratch):
     assert rows[1].fee is None or rows[1].fee == ""
 
 
+def test_line_numbers_continue_over_the_splits_of_a_file(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    # A made-up landing file, read in many splits of about 4 KB.
+    with open(path, "w") as f:
+        f.write("customer_ID,loan_date,amount,fee,loan_status,term,annual_income\n")
+        f.writelines(f"{n},2/3/2020,{'1' * (n % 7 + 1)},15,0,long,50000\n" for n in range(2, 5001))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    try:
+        lines = read_loan_csv(spark, path)
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        assert lines.count() == 4999 and lines.where("line_no <> CAST(customer_ID AS INT)").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_json_records_keep_nulls(spark, scratch):
     df = spark.createDataFrame([(1, None)], "a int, b string")
     assert json.loads(to_json_records(df).collect()[0].record) == {"a": 1, "b": None}
