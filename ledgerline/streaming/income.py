@@ -1,26 +1,21 @@
 """Applying income reports to the customer master as they arrive.
 
-The master is kept as one version per batch (``state/batch_id=k``). Batch
-``k`` reads version ``k - 1`` (or the borrowers table before the first),
-merges the batch's reports with the same rule as the batch merge, and writes
-version ``k``. The merge keeps the report with the latest
-(effective_date, reported_at, report_id), so a late report never overwrites
-a newer one, a repeated report changes nothing, and a replayed batch
-rewrites the same version.
+Each batch writes its latest report of each customer. Reading merges them into
+the last full version of the master, which starts from the borrowers table and
+is renewed now and then, by the same rule as the batch merge. The rule keeps the
+report with the latest (effective_date, reported_at, report_id), so a late report
+never overwrites a newer one, and a repeated report or batch changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerline.operators.income import MASTER_COLUMNS, STATE_COLUMNS, initial_state, merge_reports
+from ledgerline.operators.income import MASTER_COLUMNS, STATE_COLUMNS, initial_state, merge_reports, winning_reports
 from ledgerline.sources.tables import INCOME_REPORTS
-from ledgerline.streaming.common import landed_files, latest_batch, run_until_drained, write_batch
+from ledgerline.streaming.common import MergedTable, landed_files, run_until_drained
 
-STATE = "state"
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("customer_ID", T.StringType()),
@@ -31,11 +26,14 @@ STATE_SCHEMA = T.StructType(
         T.StructField("report_id", T.LongType()),
     ]
 )
+REPORT_SCHEMA = T.StructType([f for f in STATE_SCHEMA.fields if f.name != "income_from"])
+
 
+def master_table(out: str, borrowers: DataFrame | None) -> MergedTable:
+    def merge(state: DataFrame | None, reports: DataFrame) -> DataFrame:
+        return merge_reports(initial_state(borrowers) if state is None else state, reports).select(*STATE_COLUMNS)
 
-def _version(spark: SparkSession, out: str, before: int | None) -> str | None:
-    """Folder of the latest committed state version before batch ``before``."""
-    return latest_batch(spark, os.path.join(out, STATE), before)
+    return MergedTable(out, STATE_SCHEMA, REPORT_SCHEMA, merge)
 
 
 def stream_income_merge(
@@ -45,21 +43,16 @@ def stream_income_merge(
     stream = landed_files(spark, landing, INCOME_REPORTS, files_per_batch=files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = _version(spark, out, batch_id)
-        state = (
-            spark.read.schema(STATE_SCHEMA).parquet(previous) if previous is not None else initial_state(borrowers)
-        )
-        merged = merge_reports(state, batch).select(*STATE_COLUMNS)
-        write_batch(merged, os.path.join(out, STATE), batch_id)
+        master_table(out, borrowers).add(winning_reports(batch), batch_id)
 
     run_until_drained(stream, handle, checkpoint)
 
 
 def current_master(spark: SparkSession, out: str, borrowers: DataFrame | None = None) -> DataFrame:
-    """The latest committed master (customer_ID, annual_income, income_from, effective_date)."""
-    latest = _version(spark, out, None)
-    if latest is None:
+    """The master after the last committed batch (customer_ID, annual_income, income_from, effective_date)."""
+    master = master_table(out, borrowers).current(spark)
+    if master is None:
         if borrowers is None:
             raise ValueError("no master version has been written yet")
-        return initial_state(borrowers).select(*MASTER_COLUMNS)
-    return spark.read.schema(STATE_SCHEMA).parquet(latest).select(*MASTER_COLUMNS)
+        master = initial_state(borrowers)
+    return master.select(*MASTER_COLUMNS)
