@@ -187,7 +187,7 @@ def decode_pieces(segmented: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The two best segmentations of every document, with a checksum of their ids and of the text they decode to."""
+    """The two best segmentations of every document: piece ids (4 bytes each), the text they decode to, and checksums."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = segment_texts(documents(spark, folder), vocabulary, decode=True)
     return decoded.select(
@@ -197,4 +197,6 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),
         F.crc32(F.col("decoded").cast("binary")).alias("text_crc32"),
+        "ids",
+        "decoded",
     )

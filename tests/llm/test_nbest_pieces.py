@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 
 import pytest
 
-from ledgerline.llm.nbest_pieces import SPACE, PieceLattice, decode_pieces, segment_texts
+from ledgerline.llm.nbest_pieces import SPACE, PieceLattice, decode_pieces, document_segmentations, segment_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -50,3 +51,13 @@ def test_round_trip_of_odd_texts(spark):
     assert all(r.decoded == (texts[r.doc_id] or "") for r in decoded)
     assert sum(r.rank == 1 for r in decoded) == len(rows)
     assert segment_texts(docs.limit(0), MODEL).count() == 0
+
+
+def test_all_documents_decode_to_themselves(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    found = document_segmentations(spark, folder)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert found.where("octet_length(ids) <> 4 * n_pieces").isEmpty()
+    texts = {r.doc_id: unicodedata.normalize("NFKC", r.text or "") for r in docs.collect()}
+    best = found.where("rank = 1").collect()
+    assert {r.doc_id: unicodedata.normalize("NFKC", r.decoded) for r in best} == texts
