@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerline.plans import customers, income, ingest, matrices, requests
 from ledgerline.sources.files import read_loan_csv
+from ledgerline.sources.tables import FEATURE_REQUESTS, LOAN_DOCS
 
 
 def same(a, b):
@@ -60,6 +63,19 @@ def test_lookup_as_json_records(spark, data_dir, scratch):
     assert len(records) == result.count() and all(list(r) == result.columns for r in records)
 
 
+def test_lookup_records_take_less_space_than_their_text(spark, scratch):
+    # Made-up loans, which both requests ask for.
+    loans = [("c1", "1/3/2024", str(n), "10", "0", "long", "50000") for n in range(1, 501)]
+    received = dt.datetime(2024, 5, 1)
+    spark.createDataFrame([(1, "made-up.json", received, [("c1", loans)])], LOAN_DOCS).write.parquet(f"{scratch}/loan_docs.parquet")
+    asked = [(n, received, None, None, None, None) for n in (1, 2)]
+    spark.createDataFrame(asked, FEATURE_REQUESTS).write.parquet(f"{scratch}/feature_requests.parquet")
+    assert requests.raw_loan_lookup(spark, scratch, f"{scratch}/records").count() == 1000
+    stored = sum(os.path.getsize(f"{scratch}/records/{name}") for name in os.listdir(f"{scratch}/records"))
+    lines, text = spark.read.text(f"{scratch}/records").agg(F.count("value"), F.sum(F.length("value"))).first()
+    assert lines == 1000 and stored < text / 3
+
+
 def test_master_is_merged_and_a_rerun_changes_nothing(spark, data_dir, scratch):
     first = income.income_merge(spark, f"{data_dir}/odd", f"{scratch}/first")
     again = income.income_merge(spark, f"{data_dir}/odd", f"{scratch}/again", master=f"{scratch}/first")
