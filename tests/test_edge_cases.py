@@ -13,7 +13,8 @@ from ledgerline.functions import aggregates as A
 from ledgerline.functions import calendar as C
 from ledgerline.functions import numeric as N
 from ledgerline.functions.parsing import parse_day_first_date, parse_rounded_decimal, parse_whole_number
-from ledgerline.plans import customers, ingest, loan_features
+from ledgerline.operators import loans
+from ledgerline.plans import common, customers, ingest, loan_features
 from tests.tables import line, write_tables
 
 
@@ -126,6 +127,18 @@ def test_numbering_ignores_partitioning(spark, small_root):
     assert sorted(r.loan_ID for r in a) == list(range(len(a)))
 
 
+def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, scratch, monkeypatch):
+    files = [(f"feed/{f}.csv", n) for f in range(40) for n in range(60, 70)]
+    rows = [line(f, n, "1", "2/1/2021", received_at=dt.datetime(2021, 4, day)) for f, n in files for day in (2, 1, 1)]
+    root = write_tables(spark, os.path.join(scratch, "tables"), loan_lines=rows)
+    monkeypatch.setattr(loans, "LINES_PER_TASK", 50)
+    typed = common.typed_loans(spark, root)
+    found = typed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.source_file, r.line_no) for r in found) == sorted(files)
+    assert {r.received_at for r in found} == {dt.datetime(2021, 4, 1)}
+    assert len({r.task for r in found}) > 10  # Spark alone would share so few lines among one or two
+
+
 def test_validation_reports_rules_in_order(spark, small_root):
     v = {(r.source_file, r.line_no): r.violations for r in ingest.loan_validation(spark, small_root).collect()}
     assert v[("f1.csv", 3)] == ["loan_date", "loan_status", "term"]
