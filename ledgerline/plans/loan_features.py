@@ -31,7 +31,8 @@ ROLLING_DAYS = 30
 
 def time_since_previous_global(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since the previous loan across all customers, in (date, loan_ID) order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date")
+    # The gaps between dates and the loans themselves both read the numbered loans, which are stored to be numbered once.
+    loans = stored(common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date"), "numbered-loans")
     return seconds_since_previous(loans, "loan_date", "loan_ID").select(
         "loan_ID", "customer_ID", "loan_date", "seconds"
     )
@@ -39,7 +40,8 @@ def time_since_previous_global(spark: SparkSession, root: str) -> DataFrame:
 
 def time_since_previous_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Seconds since the same customer's previous loan, in (date, loan_ID) order."""
-    loans = common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date")
+    # The gaps between dates and the loans themselves both read the numbered loans, which are stored to be numbered once.
+    loans = stored(common.customer_loans(spark, root).select("loan_ID", "customer_ID", "loan_date"), "numbered-loans")
     return seconds_since_previous(loans, "loan_date", "loan_ID", ["customer_ID"]).select(
         "loan_ID", "customer_ID", "loan_date", "seconds"
     )

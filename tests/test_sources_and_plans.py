@@ -81,6 +81,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
         loan_features.amount_change_per_customer,
         loan_features.amount_percentile,
         loan_features.rolling_amount_stats,
+        loan_features.time_since_previous_global,
+        loan_features.time_since_previous_per_customer,
         customers.amount_own_stat_counts,
         matrices.default_feature_matrix,
     ],
