@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text forms.
-DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-WHOLE_NUMBER = r"^-?[0-9]+$"
-DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# White space that may surround a cell, as characters and as a pattern.
+BLANK = " \t\n\r\x0b\x0c"
+_AROUND = r"[ \t\n\r\x0B\x0C]*"
+# Accepted text forms. They allow for surrounding white space, as do casts, so that numbers need no trimming.
+DAY_FIRST_DATE = rf"^{_AROUND}[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{_AROUND}$"
+WHOLE_NUMBER = rf"^{_AROUND}-?[0-9]+{_AROUND}$"
+DECIMAL_NUMBER = rf"^{_AROUND}-?[0-9]+(\.[0-9]+)?{_AROUND}$"
 
 
 def clean_text(c: Column) -> Column:
     """Trim surrounding white space; empty text becomes null."""
-    t = F.trim(c, F.lit(" \t\n\r\x0b\x0c"))
+    t = F.trim(c, F.lit(BLANK))
     return F.when(t != F.lit(""), t)
 
 
@@ -28,39 +31,25 @@ def parse_day_first_date(c: Column) -> Column:
 
     ISO dates, two-digit years and impossible days (``30/2/2020``) give null.
     """
-    t = clean_text(c)
-    return F.when(t.rlike(DAY_FIRST_DATE), F.try_to_date(t, "d/M/yyyy"))
+    year_first = F.concat_ws("-", F.reverse(F.split(F.trim(c, F.lit(BLANK)), "/")))
+    return F.when(c.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
 
 
 def parse_rounded_decimal(c: Column, digits: int = 10) -> Column:
     """Optional minus, digits and optional fraction, rounded half away from zero.
 
-    The rounding is decided on the text (the first fraction digit), so it is
-    exact for any number of fraction digits. Returns ``decimal(digits, 0)``,
-    null when the text has another form or the value needs more digits.
-    Only the form check uses a regular expression; the parts are cut with
-    plain string functions.
+    The cast rounds the written number itself, so it is exact for any number of
+    fraction digits. Returns ``decimal(digits, 0)``, null when the text has
+    another form or the value needs more digits.
     """
-    t = clean_text(c)
-    negative = t.startswith("-")
-    body = F.when(negative, F.substring(t, 2, 1 << 30)).otherwise(t)
-    whole = F.ltrim(F.substring_index(body, ".", 1), F.lit("0"))
-    whole = F.when(whole == F.lit(""), F.lit("0")).otherwise(whole)
-    first_fraction = F.when(F.instr(body, ".") > 0, F.substring(F.substring_index(body, ".", -1), 1, 1))
-    bump = F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
-    magnitude = whole.cast(f"decimal({digits + 1},0)") + bump
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    fits = F.length(whole) <= F.lit(digits)
-    return F.when(t.rlike(DECIMAL_NUMBER) & fits, signed.try_cast(f"decimal({digits},0)"))
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast(f"decimal({digits},0)"))
 
 
 def parse_whole_number(c: Column, type_name: str) -> Column:
     """Optional minus and digits, cast to ``type_name``; null out of range or form."""
-    t = clean_text(c)
-    return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(type_name))
+    return F.when(c.rlike(WHOLE_NUMBER), c.try_cast(type_name))
 
 
 def is_whole_number_text(c: Column) -> Column:
     """True when the trimmed text is an optional minus sign followed by digits."""
-    t = clean_text(c)
-    return F.coalesce(t.rlike(WHOLE_NUMBER), F.lit(False))
+    return F.coalesce(c.rlike(WHOLE_NUMBER), F.lit(False))

@@ -44,6 +44,19 @@ def test_status_whole_numbers(spark):
     assert got == [1, 0, 2, -1, None, None, None]
 
 
+def test_white_space_and_other_forms_around_numbers(spark):
+    cells = one_col(spark, ["\t\n12\r\x0b\x0c", "+12", "1e3", "12d", "5.", ".5", "- 1", "0" * 50 + "7", "0.5" + "0" * 60, "7\u2028"])
+    got = [tuple(r) for r in cells.select(parse_rounded_decimal(F.col("v")), parse_whole_number(F.col("v"), "smallint")).collect()]
+    assert got == [(12, 12), *[(None, None)] * 6, (7, 7), (1, None), (None, None)]
+
+
+def test_typing_looks_at_each_cell_a_few_times(spark):
+    v = F.col("v")
+    for parsed in (parse_day_first_date(v), parse_rounded_decimal(v), parse_whole_number(v, "smallint")):
+        plan = spark.createDataFrame([], "v string").select(parsed.alias("out"))._jdf.queryExecution().analyzed().toString()
+        assert plan.count("v#") <= 3  # one of them is the column itself
+
+
 def test_skew_std_var(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 9.0), ("b", 1.0), ("b", 1.0), ("b", 1.0), ("c", 5.0)],
                                "k string, x double")
